@@ -53,3 +53,15 @@ def usd_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transactions_with_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 23 transaction columns plus ``amount_usd``."""
     return with_usd_amount(transactions(spark, tables_dir), rates(spark, tables_dir))
+
+
+def deduped_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per transaction id; ids whose records conflict are left out."""
+    from cardlens.operators.dedupe import dedupe_records
+    unique, _ = dedupe_records(transactions(spark, tables_dir))
+    return unique
+
+
+def deduped_with_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated transactions plus ``amount_usd``."""
+    return with_usd_amount(deduped_transactions(spark, tables_dir), rates(spark, tables_dir))

@@ -419,3 +419,290 @@ SELECT min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT)
        (SELECT string_agg(column_name, ',' ORDER BY ordinal_position) FROM information_schema.columns
         WHERE table_name = 'fx_rates' AND column_name <> 'date') AS currencies
 FROM fx_rates"""
+
+# Deduplicated transactions: ids with exactly one distinct record.
+DEDUPED_CTE = """
+distinct_records AS (SELECT DISTINCT * FROM card_txns),
+single_ids AS (SELECT transaction_id FROM distinct_records GROUP BY transaction_id HAVING count(*) = 1),
+dedup AS (SELECT d.* FROM distinct_records d JOIN single_ids USING (transaction_id))
+"""
+
+DEDUPE_TRANSACTIONS = f"WITH {DEDUPED_CTE} SELECT * FROM dedup"
+
+_PRIOR = "ORDER BY timestamp, transaction_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+TIME_FEATURES = f"""
+WITH {DEDUPED_CTE}
+SELECT transaction_id, customer_id, CAST(month(timestamp) AS INTEGER) AS month,
+       (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp, transaction_id))) / 1e6
+         AS secs_since_prev,
+       CAST(count(*) OVER (PARTITION BY customer_id, hour(timestamp) {_PRIOR}) AS BIGINT) AS n_prev_same_hour
+FROM dedup"""
+
+TRAILING_ACTIVITY = f"""
+WITH {DEDUPED_CTE}
+SELECT r.transaction_id, r.customer_id,
+  CAST(count(s.transaction_id) FILTER (WHERE s.timestamp >= r.timestamp - INTERVAL 1 HOUR) AS BIGINT) AS n_tx_1h,
+  CAST(count(DISTINCT s.vendor) FILTER (WHERE s.timestamp >= r.timestamp - INTERVAL 1 HOUR) AS BIGINT) AS n_vendors_1h,
+  CAST(count(DISTINCT s.country) FILTER (WHERE s.timestamp >= r.timestamp - INTERVAL 1 HOUR) AS BIGINT) AS n_countries_1h,
+  CAST(count(s.transaction_id) AS BIGINT) AS n_tx_24h,
+  CAST(count(DISTINCT s.vendor) AS BIGINT) AS n_vendors_24h,
+  CAST(count(DISTINCT s.country) AS BIGINT) AS n_countries_24h
+FROM dedup r LEFT JOIN dedup s
+  ON s.customer_id = r.customer_id AND s.timestamp >= r.timestamp - INTERVAL 24 HOUR
+ AND (s.timestamp < r.timestamp OR (s.timestamp = r.timestamp AND s.transaction_id < r.transaction_id))
+GROUP BY r.transaction_id, r.customer_id"""
+
+AMOUNT_FEATURES = f"""
+WITH {USD_TRANSACTIONS_CTE}, {DEDUPED_CTE},
+u AS (SELECT d.transaction_id, d.customer_id, d.timestamp, x.amount AS amount_usd
+      FROM dedup d JOIN (SELECT DISTINCT transaction_id, amount FROM usd WHERE transaction_id IN (SELECT transaction_id FROM dedup)) x
+      USING (transaction_id)),
+w AS (SELECT *, avg(amount_usd) OVER (PARTITION BY customer_id {_PRIOR}) AS prior_mean,
+             list_filter(list(amount_usd) OVER (PARTITION BY customer_id ORDER BY timestamp, transaction_id
+                                              ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), lambda x: x IS NOT NULL) AS ys
+      FROM u)
+SELECT transaction_id, customer_id, amount_usd,
+       CASE WHEN amount_usd IS NOT NULL AND prior_mean IS NOT NULL AND prior_mean <> 0 THEN amount_usd / prior_mean END
+         AS ratio_to_prior_mean,
+       CASE WHEN len(ys) >= 2 THEN
+         (len(ys) * list_sum(list_transform(ys, lambda y, i: y * i))
+          - (len(ys) * (len(ys) + 1) / 2.0) * list_sum(ys))
+         / (len(ys) * (len(ys) * (len(ys) + 1) * (2 * len(ys) + 1) / 6.0) - power(len(ys) * (len(ys) + 1) / 2.0, 2)) END
+         AS slope_last_5
+FROM w"""
+
+CARD_USAGE_FEATURES = f"""
+WITH {DEDUPED_CTE},
+c AS (SELECT transaction_id,
+             count(*) OVER (PARTITION BY card_number {_PRIOR}) AS uses,
+             sum(CAST(is_card_present AS INTEGER)) OVER (PARTITION BY card_number {_PRIOR}) AS present
+      FROM dedup WHERE card_number IS NOT NULL),
+f AS (SELECT transaction_id, count(*) OVER (PARTITION BY card_number, device_fingerprint {_PRIOR}) AS seen
+      FROM dedup WHERE card_number IS NOT NULL AND device_fingerprint IS NOT NULL AND device_fingerprint <> '')
+SELECT d.transaction_id, d.card_number, CAST(c.uses AS BIGINT) AS card_prev_uses,
+       CASE WHEN c.uses > 0 THEN c.present / c.uses END AS card_present_share,
+       CASE WHEN f.seen IS NOT NULL THEN f.seen = 0 END AS first_device_use
+FROM dedup d LEFT JOIN c USING (transaction_id) LEFT JOIN f USING (transaction_id)"""
+
+_HOMES_CTE = """
+homes AS (SELECT DISTINCT ON (customer_id, updated_at) * FROM customer_homes ORDER BY customer_id, updated_at)
+"""
+
+
+def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371.0 * asin(least(1.0, sqrt(power(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
+            f"+ cos(radians({lat1})) * cos(radians({lat2})) * power(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
+
+
+GEO_FEATURES = f"""
+WITH {DEDUPED_CTE}, {_HOMES_CTE},
+s AS (SELECT transaction_id,
+             count(*) OVER (PARTITION BY customer_id, country {_PRIOR}) AS same,
+             count(*) OVER (PARTITION BY customer_id {_PRIOR}) AS total
+      FROM dedup WHERE country IS NOT NULL),
+h AS (SELECT d.transaction_id, d.customer_id, d.country, d.city, h.home_lat, h.home_lon
+      FROM dedup d ASOF LEFT JOIN homes h ON d.customer_id = h.customer_id AND d.timestamp >= h.updated_at)
+SELECT h.transaction_id, h.customer_id,
+       CASE WHEN s.total > 0 THEN s.same / s.total END AS prior_country_share,
+       {_haversine('h.home_lat', 'h.home_lon', 'p.lat', 'p.lon')} AS home_distance_km
+FROM h LEFT JOIN s USING (transaction_id)
+LEFT JOIN city_places p ON p.country = h.country AND p.city = h.city"""
+
+IMPOSSIBLE_TRAVEL = f"""
+WITH {DEDUPED_CTE},
+l AS (SELECT d.customer_id, d.transaction_id, d.timestamp, p.lat, p.lon,
+             lag(d.transaction_id) OVER w AS prev_transaction_id, lag(d.timestamp) OVER w AS prev_ts,
+             lag(p.lat) OVER w AS prev_lat, lag(p.lon) OVER w AS prev_lon
+      FROM dedup d LEFT JOIN city_places p ON p.country = d.country AND p.city = d.city
+      WINDOW w AS (PARTITION BY d.customer_id ORDER BY d.timestamp, d.transaction_id)),
+x AS (SELECT customer_id, prev_transaction_id, transaction_id,
+             {_haversine('prev_lat', 'prev_lon', 'lat', 'lon')} AS distance_km,
+             (epoch_us(timestamp) - epoch_us(prev_ts)) / 3.6e9 AS hours
+      FROM l)
+SELECT * FROM x WHERE distance_km > 0 AND (hours = 0 OR distance_km / hours > 900)"""
+
+CUSTOMER_RISK_PROFILE = f"""
+WITH {USD_TRANSACTIONS_CTE}, {DEDUPED_CTE},
+u AS (SELECT d.*, x.amount AS amount_usd FROM dedup d
+      LEFT JOIN (SELECT DISTINCT transaction_id, amount FROM usd WHERE transaction_id IN (SELECT transaction_id FROM dedup)) x
+      USING (transaction_id))
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_transactions, count(DISTINCT card_number) AS n_cards,
+       count(DISTINCT CASE WHEN device_fingerprint <> '' THEN device_fingerprint END) AS n_devices,
+       count(DISTINCT country) AS n_countries, sum(amount_usd) AS total_usd,
+       100.0 * count(*) FILTER (WHERE is_fraud) / nullif(count(is_fraud), 0) AS fraud_pct,
+       100.0 * count(*) FILTER (WHERE is_outside_home_country) / count(*) AS abroad_pct
+FROM u GROUP BY customer_id"""
+
+DAILY_FRAUD_TREND = f"""
+WITH {USD_TRANSACTIONS_CTE}
+SELECT CAST(timestamp AS DATE) AS txn_date, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS n_fraud,
+       100.0 * count(*) FILTER (WHERE is_fraud) / nullif(count(is_fraud), 0) AS fraud_pct,
+       sum(amount) AS usd_total, sum(amount) FILTER (WHERE is_fraud) AS fraud_usd_total
+FROM usd GROUP BY 1"""
+
+CURRENCY_DAILY_VOLUME = f"""
+WITH {USD_TRANSACTIONS_CTE},
+loc AS (SELECT transaction_id, CAST(timestamp AS DATE) AS txn_date, currency,
+               CASE WHEN isnan(amount) THEN NULL ELSE amount END AS local_amount FROM card_txns),
+usd_rows AS (SELECT CAST(timestamp AS DATE) AS txn_date, currency, amount FROM usd)
+SELECT l.txn_date, l.currency, l.n_rows, l.local_total, u.usd_total FROM
+  (SELECT txn_date, currency, CAST(count(*) AS BIGINT) AS n_rows, sum(local_amount) AS local_total
+   FROM loc WHERE currency IS NOT NULL GROUP BY 1, 2) l
+JOIN (SELECT txn_date, currency, sum(amount) AS usd_total FROM usd_rows WHERE currency IS NOT NULL GROUP BY 1, 2) u
+USING (txn_date, currency)"""
+
+CURRENT_CUSTOMER_HOMES = f"""
+WITH {_HOMES_CTE}
+SELECT customer_id, home_country, home_city, home_lat, home_lon, allowed_countries, updated_at
+FROM homes QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1"""
+
+COUNTRY_ALLOWLIST_VIOLATIONS = f"""
+WITH {_HOMES_CTE}
+SELECT t.transaction_id, t.customer_id, t.timestamp, t.country, h.allowed_countries
+FROM card_txns t ASOF JOIN homes h ON t.customer_id = h.customer_id AND t.timestamp >= h.updated_at
+WHERE h.allowed_countries IS NOT NULL AND len(h.allowed_countries) > 0 AND t.country IS NOT NULL
+  AND NOT list_contains(h.allowed_countries, t.country)"""
+
+VENDOR_DAILY_SPIKES = """
+WITH daily AS (SELECT vendor, CAST(timestamp AS DATE) AS txn_date, count(*) FILTER (WHERE is_fraud) AS n_fraud
+               FROM card_txns WHERE vendor IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT vendor, min(txn_date) AS first, max(txn_date) AS last FROM daily GROUP BY vendor),
+days AS (SELECT vendor, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS txn_date FROM span),
+filled AS (SELECT d.vendor, d.first, d.txn_date, CAST(coalesce(x.n_fraud, 0) AS BIGINT) AS n_fraud
+           FROM days d LEFT JOIN daily x USING (vendor, txn_date)),
+b AS (SELECT *, avg(n_fraud) OVER (PARTITION BY vendor ORDER BY txn_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+      FROM filled)
+SELECT vendor, txn_date, n_fraud, baseline FROM b
+WHERE txn_date - first >= 7 AND n_fraud >= 5 AND n_fraud > 3 * baseline"""
+
+_DEDUP_USD = f"""
+{USD_TRANSACTIONS_CTE}, {DEDUPED_CTE},
+du AS (SELECT d.*, x.amount AS amount_usd FROM dedup d
+       LEFT JOIN (SELECT DISTINCT transaction_id, amount FROM usd WHERE transaction_id IN (SELECT transaction_id FROM dedup)) x
+       USING (transaction_id))"""
+
+AMOUNT_ANOMALY_ZSCORES = f"""
+WITH {_DEDUP_USD},
+k AS (SELECT * FROM du WHERE amount_usd IS NOT NULL),
+s AS (SELECT customer_id, avg(amount_usd) AS m, stddev_samp(amount_usd) AS sd FROM k GROUP BY customer_id)
+SELECT transaction_id, customer_id, amount_usd, CASE WHEN sd IS NOT NULL AND sd <> 0 THEN (amount_usd - m) / sd END AS zscore
+FROM k JOIN s USING (customer_id)"""
+
+ADAPTIVE_THRESHOLDS = f"""
+WITH {_DEDUP_USD},
+k AS (SELECT *, CAST(timestamp AS DATE) AS txn_date FROM du WHERE amount_usd IS NOT NULL),
+q AS (SELECT txn_date + 1 AS txn_date, channel, quantile_cont(amount_usd, 0.99) AS threshold FROM k GROUP BY 1, 2)
+SELECT transaction_id, k.txn_date, channel, amount_usd, threshold FROM k JOIN q USING (txn_date, channel)
+WHERE amount_usd > threshold"""
+
+DRIFT_REPORT = f"""
+WITH {USD_TRANSACTIONS_CTE},
+v AS (SELECT CASE WHEN CAST(timestamp AS DATE) < DATE '2025-03-16' THEN 'base' ELSE 'cur' END AS period, amount, is_fraud
+      FROM usd WHERE amount IS NOT NULL AND CAST(timestamp AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'),
+e AS (SELECT quantile_cont(amount, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges FROM v WHERE period = 'base'),
+b AS (SELECT v.*, 1 + len(list_filter(e.edges, lambda x: v.amount > x)) AS bin, e.edges FROM v, e),
+bins AS (SELECT i AS bin FROM range(1, 11) t(i)),
+tot AS (SELECT count(*) FILTER (WHERE period = 'base') AS bt, count(*) FILTER (WHERE period = 'cur') AS ct FROM v),
+per AS (SELECT bin, count(*) FILTER (WHERE period = 'base') AS base_n, count(*) FILTER (WHERE period = 'cur') AS cur_n,
+               count(*) FILTER (WHERE period = 'base' AND is_fraud) AS bf, count(*) FILTER (WHERE period = 'base' AND is_fraud IS NOT NULL) AS bl,
+               count(*) FILTER (WHERE period = 'cur' AND is_fraud) AS cf, count(*) FILTER (WHERE period = 'cur' AND is_fraud IS NOT NULL) AS cl
+        FROM b GROUP BY bin),
+r AS (SELECT CAST(bins.bin AS INTEGER) AS bin,
+             CASE WHEN bins.bin > 1 THEN e.edges[bins.bin - 1] END AS lo, CASE WHEN bins.bin < 10 THEN e.edges[bins.bin] END AS hi,
+             CAST(coalesce(base_n, 0) AS BIGINT) AS base_n, CAST(coalesce(cur_n, 0) AS BIGINT) AS cur_n,
+             coalesce(base_n, 0) / tot.bt AS base_share, coalesce(cur_n, 0) / tot.ct AS cur_share,
+             100.0 * bf / nullif(bl, 0) AS base_fraud_pct, 100.0 * cf / nullif(cl, 0) AS cur_fraud_pct
+      FROM bins LEFT JOIN per USING (bin), e, tot)
+SELECT *, (greatest(cur_share, 0.0001) - greatest(base_share, 0.0001))
+          * ln(greatest(cur_share, 0.0001) / greatest(base_share, 0.0001)) AS psi_term FROM r"""
+
+MERGE_LABEL_FEEDBACK = """
+WITH t AS (SELECT transaction_id, CASE WHEN min(is_fraud) = max(is_fraud) THEN min(is_fraud) END AS table_label
+           FROM card_txns GROUP BY transaction_id),
+r AS (SELECT DISTINCT * FROM label_feedback WHERE is_fraud IS NOT NULL AND transaction_id IN (SELECT transaction_id FROM t)),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY transaction_id
+                                                     ORDER BY reported_at DESC, is_fraud DESC, source DESC) = 1)
+SELECT t.transaction_id, t.table_label, CASE WHEN l.transaction_id IS NOT NULL THEN l.is_fraud ELSE t.table_label END AS label,
+       coalesce(l.source, 'table') AS label_source, l.reported_at AS labelled_at
+FROM t LEFT JOIN latest l USING (transaction_id)"""
+
+LABEL_FEEDBACK_LATENCY = f"""
+WITH {DEDUPED_CTE},
+r AS (SELECT DISTINCT * FROM label_feedback),
+j AS (SELECT r.*, d.timestamp AS ts, d.is_fraud AS tx_label, (epoch_us(r.reported_at) - epoch_us(d.timestamp)) / 8.64e10 AS days
+      FROM r JOIN dedup d USING (transaction_id))
+SELECT source, CAST(count(*) AS BIGINT) AS n_reports, quantile_cont(days, 0.5) AS median_days,
+       CAST(count(*) FILTER (WHERE is_fraud IS NOT NULL AND tx_label IS NOT NULL AND is_fraud <> tx_label) AS BIGINT) AS n_flips
+FROM j GROUP BY source"""
+
+CURRENCY_RISK_ENCODING = """
+WITH c AS (SELECT currency, count(*) FILTER (WHERE is_fraud IS NOT NULL AND timestamp < TIMESTAMP '2025-03-22 00:00:00') AS n_train,
+                  count(*) FILTER (WHERE is_fraud AND timestamp < TIMESTAMP '2025-03-22 00:00:00') AS f
+           FROM card_txns GROUP BY currency)
+SELECT currency, CAST(n_train AS BIGINT) AS n_train,
+       CASE WHEN n_train > 0 THEN f / n_train ELSE (SELECT sum(f) / sum(n_train) FROM c) END AS currency_risk
+FROM c"""
+
+VALIDATION_SPLITS = f"""
+WITH {DEDUPED_CTE}
+SELECT transaction_id, CASE WHEN timestamp < TIMESTAMP '2025-03-22 00:00:00' THEN 'train' ELSE 'test' END AS split,
+       CAST(CASE WHEN timestamp < TIMESTAMP '2025-03-22 00:00:00'
+                 THEN CAST(regexp_extract(customer_id, '^CUST_([0-9]+)$', 1) AS BIGINT) % 5 END AS INTEGER) AS fold
+FROM dedup"""
+
+TRANSACTION_QUALITY_CHECKS = f"""
+WITH {USD_TRANSACTIONS_CTE},
+r AS (SELECT CASE
+        WHEN amount IS NULL OR isnan(amount) OR amount <= 0 THEN 'bad_amount'
+        WHEN currency IS NULL OR (currency <> 'USD' AND currency NOT IN (SELECT currency FROM known)) THEN 'bad_currency'
+        WHEN currency <> 'USD' AND (cell IS NULL OR cell = 0) THEN 'no_rate'
+        WHEN card_number IS NULL OR NOT (
+          (SELECT sum(CASE WHEN i % 2 = 1 THEN (CASE WHEN 2 * CAST(ch AS INT) > 9 THEN 2 * CAST(ch AS INT) - 9 ELSE 2 * CAST(ch AS INT) END)
+                           ELSE CAST(ch AS INT) END)
+           FROM (SELECT unnest(string_split(reverse(CAST(card_number AS VARCHAR)), '')) AS ch,
+                        generate_subscripts(string_split(reverse(CAST(card_number AS VARCHAR)), ''), 1) - 1 AS i)) % 10 = 0)
+          THEN 'bad_card'
+        WHEN country IS NULL OR country NOT IN (SELECT country FROM city_places) THEN 'bad_country'
+        WHEN is_fraud IS NULL THEN 'no_label' END AS reason
+      FROM priced),
+reasons AS (SELECT unnest(['bad_amount', 'bad_currency', 'no_rate', 'bad_card', 'bad_country', 'no_label']) AS reason)
+SELECT reason, CAST((SELECT count(*) FROM r WHERE r.reason = reasons.reason) AS BIGINT) AS n_rows FROM reasons"""
+
+_FEED_CHECKED = """
+checked AS (
+  SELECT *, CASE
+    WHEN payload IS NULL OR NOT coalesce(json_valid(payload), FALSE) OR json_type(payload) <> 'OBJECT' THEN 'not_json'
+    WHEN coalesce(json_type(payload, '$.transaction_id'), 'NULL') <> 'VARCHAR'
+      OR coalesce(json_type(payload, '$.customer_id'), 'NULL') <> 'VARCHAR'
+      OR coalesce(json_type(payload, '$.timestamp'), 'NULL') <> 'VARCHAR' THEN 'missing_field'
+    WHEN NOT regexp_full_match(json_extract_string(payload, '$.timestamp'), '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?')
+      THEN 'bad_timestamp'
+    WHEN json_type(payload, '$.amount') IS NOT NULL AND json_type(payload, '$.amount') NOT IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+      THEN 'bad_amount' END AS reason
+  FROM txn_feed)
+"""
+
+FEED_QUARANTINE = f"""
+WITH {_FEED_CHECKED}
+SELECT topic_partition, "offset", received_at, msg_key, payload, reason FROM checked WHERE reason IS NOT NULL"""
+
+FEED_LATENESS_PROFILE = f"""
+WITH {_FEED_CHECKED},
+v AS (SELECT (epoch_us(received_at) - epoch_us(CAST(json_extract_string(payload, '$.timestamp') AS TIMESTAMP))) / 1e6 AS late
+      FROM checked WHERE reason IS NULL)
+SELECT CASE WHEN late < 0 THEN 'negative' WHEN late < 60 THEN '<1m' WHEN late < 3600 THEN '1m-1h'
+            WHEN late < 21600 THEN '1h-6h' WHEN late < 86400 THEN '6h-1d' ELSE '>=1d' END AS bucket,
+       CAST(count(*) AS BIGINT) AS n_messages, max(late) AS max_lateness_s
+FROM v GROUP BY 1"""
+
+DEVICE_SHARING_RINGS = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT customer_id, device_fingerprint AS device FROM card_txns
+  WHERE device_fingerprint IS NOT NULL AND device_fingerprint <> '' AND customer_id IS NOT NULL),
+links AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM edges a JOIN edges b USING (device)),
+reach(src, dst) AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+comp AS (SELECT src AS customer_id, min(dst) AS ring_id FROM reach GROUP BY src),
+sized AS (SELECT customer_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM comp)
+SELECT customer_id, ring_id, CAST(ring_size AS BIGINT) AS ring_size FROM sized WHERE ring_size >= 2"""

@@ -3,6 +3,8 @@
 import pytest
 
 from cardlens.plans import analyses as A
+from cardlens.plans import features as FE
+from cardlens.plans import jobs as J
 from cardlens.plans import reference_sql as R
 from cardlens.sources.rates import RateConflictError
 from tests.compare import assert_same, duck
@@ -57,6 +59,30 @@ CASES = {
     "correlation_matrix": (A.correlation_matrix, R.CORRELATION_MATRIX),
     "target_correlations": (A.target_correlations, R.TARGET_CORRELATIONS),
     "correlation_pairs": (A.correlation_pairs, R.CORRELATION_PAIRS),
+    "dedupe_transactions": (J.dedupe_transactions, R.DEDUPE_TRANSACTIONS),
+    "time_features": (FE.time_features, R.TIME_FEATURES),
+    "trailing_activity": (FE.trailing_activity, R.TRAILING_ACTIVITY),
+    "amount_features": (FE.amount_features, R.AMOUNT_FEATURES),
+    "card_usage_features": (FE.card_usage_features, R.CARD_USAGE_FEATURES),
+    "geo_features": (FE.geo_features, R.GEO_FEATURES),
+    "impossible_travel": (FE.impossible_travel, R.IMPOSSIBLE_TRAVEL),
+    "customer_risk_profile": (J.customer_risk_profile, R.CUSTOMER_RISK_PROFILE),
+    "daily_fraud_trend": (J.daily_fraud_trend, R.DAILY_FRAUD_TREND),
+    "currency_daily_volume": (J.currency_daily_volume, R.CURRENCY_DAILY_VOLUME),
+    "current_customer_homes": (J.current_customer_homes, R.CURRENT_CUSTOMER_HOMES),
+    "country_allowlist_violations": (J.country_allowlist_violations, R.COUNTRY_ALLOWLIST_VIOLATIONS),
+    "vendor_daily_spikes": (J.vendor_daily_spikes, R.VENDOR_DAILY_SPIKES),
+    "amount_anomaly_zscores": (J.amount_anomaly_zscores, R.AMOUNT_ANOMALY_ZSCORES),
+    "adaptive_thresholds": (J.adaptive_thresholds, R.ADAPTIVE_THRESHOLDS),
+    "drift_report": (J.drift_report, R.DRIFT_REPORT),
+    "merge_label_feedback": (J.merge_label_feedback, R.MERGE_LABEL_FEEDBACK),
+    "label_feedback_latency": (J.label_feedback_latency, R.LABEL_FEEDBACK_LATENCY),
+    "currency_risk_encoding": (J.currency_risk_encoding, R.CURRENCY_RISK_ENCODING),
+    "validation_splits": (J.validation_splits, R.VALIDATION_SPLITS),
+    "transaction_quality_checks": (J.transaction_quality_checks, R.TRANSACTION_QUALITY_CHECKS),
+    "feed_quarantine": (J.feed_quarantine, R.FEED_QUARANTINE),
+    "feed_lateness_profile": (J.feed_lateness_profile, R.FEED_LATENESS_PROFILE),
+    "device_sharing_rings": (J.device_sharing_rings, R.DEVICE_SHARING_RINGS),
 }
 
 

@@ -12,16 +12,17 @@ def dedupe_records(tx: DataFrame, key: str = "transaction_id") -> tuple[DataFram
     ``unique`` holds one row per id that has exactly one distinct record,
     unchanged.  ``conflicts`` holds every stored record of the ids with two
     or more different records.  Records are equal when all columns are equal,
-    nulls and NaNs included (Spark's grouping treats them as equal).
+    nulls and NaNs included (Spark's ordering treats them as equal).
 
-    Both steps aggregate map-side first, so a replayed id with many exact
-    copies collapses before the shuffle.
+    An id has exactly one distinct record when the smallest and the largest
+    of its records are equal, so one aggregation keyed by id decides it.
+    Both extremes combine map-side, so a replayed id with many exact copies
+    collapses before the shuffle, and the table is shuffled once, on the id.
     """
-    cols = tx.columns
-    distinct = tx.dropDuplicates()
-    per_id = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_records"),
-                                      F.any_value(F.struct(*[F.col(c) for c in cols])).alias("_rec"))
-    unique = per_id.where(F.col("_records") == 1).select("_rec.*")
-    bad_ids = per_id.where(F.col("_records") > 1).select(key)
+    rec = F.struct(*[F.col(c) for c in tx.columns])
+    per_id = tx.groupBy(key).agg(F.min(rec).alias("_lo"), F.max(rec).alias("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    unique = per_id.where(same).select("_lo.*")
+    bad_ids = per_id.where(~same).select(key)
     conflicts = tx.join(bad_ids, key, "left_semi")
     return unique, conflicts

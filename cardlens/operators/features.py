@@ -36,23 +36,46 @@ def time_features(tx: DataFrame) -> DataFrame:
         F.col("_same_hour").cast("bigint").alias("n_prev_same_hour"))
 
 
-def _run_events(rows: DataFrame, attr: str, width_us: int, tag: str) -> tuple[DataFrame, DataFrame]:
-    """Start (+1) and end (-1) events of the runs of one attribute value per customer.
+DELTAS = ["tx1h", "tx24h", "v1h", "v24h", "c1h", "c24h"]
+WIDTHS = {"1h": HOUR_US, "24h": DAY_US}
+
+
+def _event(customer: Column, t: Column, kind: int, tie: Column, tid: Column, deltas: dict[str, Column]) -> list[Column]:
+    """Columns of one counting event: position (customer, t, kind, tie) and its changes to the counters."""
+    return [customer.alias("customer_id"), t.alias("_t"), F.lit(kind).alias("_k"), tie.alias("_tie"),
+            tid.alias("transaction_id"),
+            *[deltas.get(d, F.lit(0)).cast("int").alias(d) for d in DELTAS]]
+
+
+def _run_events(rows: DataFrame, attr: str, short: str) -> list[DataFrame]:
+    """Start (+1) and end (-1) events of the runs of one attribute value per customer, for both widths.
 
     Consecutive rows of the same (customer, value) closer than the window
     width form one run, covered from its first row to its last row plus the
-    width.  Returns (per-row start flags, end events).
+    width.  A start event sorts directly after the row that starts the run,
+    so that row does not count its own value but every later row does.  One
+    previous-row pass serves both widths.
     """
     keyed = rows.where(F.col(attr).isNotNull()).select("customer_id", attr, "transaction_id", "timestamp", "_us")
     prev = previous_row(keyed, ["customer_id", attr], ORDER, ["_us"], hour_chunk(), name="_p")
-    starts = prev.withColumn(
-        "_start", F.col("_p").isNull() | (F.col("_us") - F.col("_p._us") > width_us))
-    flags = starts.select("transaction_id", F.col("_start").cast("int").alias(f"_start_{tag}"))
-    run_ends = (starts.where(F.col("_start") & F.col("_p").isNotNull())
-                .select("customer_id", (F.col("_p._us") + width_us).alias("_t")))
-    last_ends = (keyed.groupBy("customer_id", attr).agg(F.max("_us").alias("_m"))
-                 .select("customer_id", (F.col("_m") + width_us).alias("_t")))
-    return flags, run_ends.unionByName(last_ends).withColumn("_kind", F.lit(f"end_{tag}"))
+    gap = F.col("_us") - F.col("_p._us")
+    first = F.col("_p").isNull()
+    starts = {label: first | (gap > width) for label, width in WIDTHS.items()}
+    after_row = F.concat(F.coalesce(F.col("transaction_id"), F.lit("")), F.lit("\u0001"))
+    start_events = (prev.where(starts["1h"] | starts["24h"])
+                    .select(*_event(F.col("customer_id"), F.col("_us"), 0, after_row, F.lit(None).cast("string"),
+                                    {f"{short}{label}": starts[label] for label in WIDTHS})))
+    none = F.lit(None).cast("string")
+    out = [start_events]
+    for label, width in WIDTHS.items():
+        run_ends = prev.where(~first & (gap > width)).select(
+            *_event(F.col("customer_id"), F.col("_p._us") + width, 1, F.lit(""), none, {f"{short}{label}": F.lit(-1)}))
+        out.append(run_ends)
+    last = keyed.groupBy("customer_id", attr).agg(F.max("_us").alias("_m"))
+    for label, width in WIDTHS.items():
+        out.append(last.select(
+            *_event(F.col("customer_id"), F.col("_m") + width, 1, F.lit(""), none, {f"{short}{label}": F.lit(-1)})))
+    return out
 
 
 def trailing_activity(tx: DataFrame) -> DataFrame:
@@ -62,38 +85,25 @@ def trailing_activity(tx: DataFrame) -> DataFrame:
     arrives and -1 when it falls out of the window; a vendor (or country)
     adds +1 when a run of its rows starts and -1 a window width after the
     run's last row.  Expiry events sort after arrivals at the same instant,
-    so a row exactly one width back still counts.
+    so a row exactly one width back still counts.  All events are one union
+    keyed by customer, so the only shuffles are the running sums' own.
     """
     rows = tx.select("transaction_id", "customer_id", "timestamp", "vendor", "country",
                      epoch_micros("timestamp").alias("_us"))
-    widths = {"1h": HOUR_US, "24h": DAY_US}
-    flags = rows.select("transaction_id")
-    end_events = []
+    tie = F.coalesce(F.col("transaction_id"), F.lit(""))
+    none = F.lit(None).cast("string")
+    events = rows.select(*_event(F.col("customer_id"), F.col("_us"), 0, tie, F.col("transaction_id"),
+                                 {"tx1h": F.lit(1), "tx24h": F.lit(1)}))
+    for label, width in WIDTHS.items():
+        events = events.unionByName(rows.select(
+            *_event(F.col("customer_id"), F.col("_us") + width, 1, F.lit(""), none, {f"tx{label}": F.lit(-1)})))
     for attr, short in (("vendor", "v"), ("country", "c")):
-        for label, width in widths.items():
-            f, e = _run_events(rows, attr, width, f"{short}{label}")
-            flags = flags.join(f, "transaction_id", "left")
-            end_events.append(e)
-    deltas = ["tx1h", "tx24h", "v1h", "v24h", "c1h", "c24h"]
-    arrivals = rows.join(flags, "transaction_id", "left").select(
-        "customer_id", F.col("_us").alias("_t"), F.lit(0).alias("_k"), "transaction_id",
-        F.lit(1).alias("tx1h"), F.lit(1).alias("tx24h"),
-        *[F.coalesce(F.col(f"_start_{d}"), F.lit(0)).alias(d) for d in ("v1h", "v24h", "c1h", "c24h")])
-    expiries = [rows.select("customer_id", (F.col("_us") + width).alias("_t"), F.lit(1).alias("_k"),
-                            F.lit(None).cast("string").alias("transaction_id"),
-                            *[F.lit(-1 if d == f"tx{label}" else 0).alias(d) for d in deltas])
-                for label, width in widths.items()]
-    ends = [e.select("customer_id", "_t", F.lit(1).alias("_k"), F.lit(None).cast("string").alias("transaction_id"),
-                     *[F.when(F.col("_kind") == f"end_{d}", F.lit(-1)).otherwise(F.lit(0)).alias(d) for d in deltas])
-            for e in end_events]
-    events = arrivals
-    for other in expiries + ends:
-        events = events.unionByName(other)
-    events = events.withColumn("_tie", F.coalesce(F.col("transaction_id"), F.lit("")))
+        for e in _run_events(rows, attr, short):
+            events = events.unionByName(e)
     chunk = F.date_trunc("hour", ntz_from_micros("_t"))
     summed = prefix_sums(events, ["customer_id"], ["_t", "_k", "_tie"],
-                         {f"_sum_{d}": F.col(d) for d in deltas}, chunk)
-    out = summed.where(F.col("_k") == 0)
+                         {f"_sum_{d}": F.col(d) for d in DELTAS}, chunk)
+    out = summed.where((F.col("_k") == 0) & F.col("transaction_id").isNotNull())
     return out.select(
         "transaction_id", "customer_id",
         *[F.col(f"_sum_{d}").cast("bigint").alias(n) for d, n in [

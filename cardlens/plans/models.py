@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import correlation, features, labels, models
+from cardlens.operators import correlation, ensemble, features, labels, models, rules
 from cardlens.operators.currency import with_usd_amount
 from cardlens.plans import inputs
 from cardlens.plans.jobs import TRAIN_CUTOFF
@@ -106,9 +106,75 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, kind: str = "forest")
     return out
 
 
-def reconstruction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PCA reconstruction error of the standardised numeric features (three components)."""
+def _anomaly_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     usd = inputs.usd_transactions(spark, tables_dir)
     matrix = correlation.numeric_feature_matrix(usd, keep=["transaction_id"])
-    required = [c for c in correlation.FEATURES if c != "is_fraud"]
+    return matrix, [c for c in correlation.FEATURES if c != "is_fraud"]
+
+
+def reconstruction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PCA reconstruction error of the standardised numeric features (three components)."""
+    matrix, required = _anomaly_matrix(spark, tables_dir)
     return models.reconstruction_errors(matrix, 3, models.PCA_FEATURES, required)
+
+
+def cluster_anomaly_scores(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Distance of each transaction's standardised numeric features from its nearest k-means centre.
+
+    A second anomaly method beside the principal-component one: a payment
+    far from every typical cluster of behaviour scores high.  Rows missing a
+    feature are left out, as for the reconstruction error.
+    """
+    rows = cluster_rows(spark, tables_dir).checkpoint(eager=True)
+    return models.cluster_distances(models.fit_clusters(rows, k), rows)
+
+
+def cluster_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustered features as doubles, for rows with every numeric feature present."""
+    matrix, required = _anomaly_matrix(spark, tables_dir)
+    rows = matrix.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in required)))
+    return rows.select("transaction_id", *[F.col(c).cast("double").alias(c) for c in models.PCA_FEATURES])
+
+
+# Vote thresholds of the ensemble members: the rule score counts weighted
+# rules, so two rules must fire; the classifier gives a probability; the two
+# anomaly scores vote in their top percent.
+ENSEMBLE_RULE_THRESHOLD = 2.0
+ENSEMBLE_CLASSIFIER_THRESHOLD = 0.5
+ENSEMBLE_ANOMALY_QUANTILE = 0.99
+ENSEMBLE_WEIGHTS = {"rules": 1.0, "classifier": 2.0, "reconstruction": 1.0, "cluster": 1.0}
+
+
+def _quantile(df: DataFrame, col: str, q: float) -> float:
+    return df.agg(F.percentile_approx(col, q, 10000).alias("q")).first()["q"]
+
+
+def ensemble_scores(spark: SparkSession, tables_dir: str, kind: str = "forest") -> DataFrame:
+    """Rule, classifier and anomaly scores of each test-split transaction, combined by vote and by mean.
+
+    The classifier is fitted on the training split; the rule score and both
+    anomaly scores need no labels.  The anomaly thresholds are the 99th
+    percentile of each score over all transactions (one approximate
+    aggregation each).  A member without a score for a row abstains.
+    """
+    rows = _model_rows(spark, tables_dir)
+    model = models.fit(rows.where(F.col("split") == "train"), kind)
+    test = rows.where(F.col("split") == "test")
+    classifier = models.score(model, test).select("transaction_id", F.col("score").alias("classifier"))
+    rule = rules.rule_flags(inputs.deduped_with_usd(spark, tables_dir)).select(
+        "transaction_id", F.col("score").alias("rules"))
+    # The anomaly scores cover every stored record; repeated records of one id
+    # are identical, so one score per id is kept before joining.
+    recon = (reconstruction_anomaly_scores(spark, tables_dir).groupBy("transaction_id")
+             .agg(F.max("error").alias("reconstruction")).checkpoint(eager=True))
+    cluster = (cluster_anomaly_scores(spark, tables_dir).groupBy("transaction_id")
+               .agg(F.max("distance").alias("cluster")).checkpoint(eager=True))
+    thresholds = {"rules": ENSEMBLE_RULE_THRESHOLD, "classifier": ENSEMBLE_CLASSIFIER_THRESHOLD,
+                  "reconstruction": _quantile(recon, "reconstruction", ENSEMBLE_ANOMALY_QUANTILE),
+                  "cluster": _quantile(cluster, "cluster", ENSEMBLE_ANOMALY_QUANTILE)}
+    scores = (test.select("transaction_id", F.col("label").cast("int").alias("is_fraud"))
+              .join(classifier, "transaction_id", "left")
+              .join(rule, "transaction_id", "left")
+              .join(recon, "transaction_id", "left")
+              .join(cluster, "transaction_id", "left"))
+    return ensemble.combine_votes(scores, thresholds, ENSEMBLE_WEIGHTS)

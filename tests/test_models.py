@@ -59,3 +59,32 @@ def test_reconstruction_error_matches_numpy(spark, sf001):
     for (tid_a, a), (tid_b, b) in zip(got, expected):
         assert tid_a == tid_b
         assert abs(a - b) <= 1e-6 * max(1.0, abs(b))
+
+
+def test_cluster_distance_is_nearest_centre(spark, sf001):
+    rows = M.cluster_rows(spark, sf001).checkpoint(eager=True)
+    model = models.fit_clusters(rows, 8)
+    got = sorted((r.transaction_id, r.distance) for r in models.cluster_distances(model, rows).collect())
+    pdf = rows.toPandas()
+    x = pdf[models.PCA_FEATURES].to_numpy(dtype=float)
+    sd = x.std(axis=0, ddof=1)
+    z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
+    centres = np.array(model.stages[-1].clusterCenters())
+    dist = np.sqrt(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    nearest = dist.min(axis=1)
+    expected = sorted(zip(pdf["transaction_id"], nearest))
+    assert len(got) == len(expected)
+    for (tid_a, a), (tid_b, b) in zip(got, expected):
+        assert tid_a == tid_b
+        assert abs(a - b) <= 1e-6 * max(1.0, b)
+
+
+def test_ensemble_scores_cover_test_split(spark, sf001):
+    out = M.ensemble_scores(spark, sf001).checkpoint(eager=True)
+    n_test = M.build_feature_table(spark, sf001).where(F.col("split") == "test").count()
+    assert out.count() == n_test
+    assert out.select("transaction_id").distinct().count() == n_test
+    assert out.where("mean_score < 0 OR mean_score > 1 OR n_votes > n_members").count() == 0
+    labelled = out.where(F.col("is_fraud").isNotNull()).select(
+        F.col("mean_score").alias("score"), F.col("is_fraud").cast("double").alias("label"))
+    assert models.roc_auc(labelled) >= 0.85

@@ -194,3 +194,30 @@ def test_chunked_primitives_equal_plain_windows(spark):
         ids = list(g.id)
         for i, tid in enumerate(ids):
             assert got_r[tid] == ids[max(0, i - 2):i + 1]
+
+
+def test_combine_votes_against_plain_python(spark):
+    from cardlens.operators.ensemble import combine_votes
+    thresholds = {"a": 0.5, "b": 2.0, "c": 10.0}
+    weights = {"a": 2.0, "b": 1.0, "c": 1.0}
+    rows = [("t1", 0.9, 3.0, 1.0), ("t2", 0.1, None, 20.0), ("t3", None, None, None),
+            ("t4", 0.5, 1.0, 10.0), ("t5", 0.2, 2.0, None), ("t6", 1.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "id string, a double, b double, c double")
+    got = {r.id: r for r in combine_votes(df, thresholds, weights).collect()}
+    for rid, *vals in rows:
+        scores = dict(zip("abc", vals))
+        present = [m for m in "abc" if scores[m] is not None]
+        votes = {m: int(scores[m] >= thresholds[m]) for m in present}
+        r = got[rid]
+        assert r.n_members == len(present)
+        assert r.n_votes == sum(votes.values())
+        for m in "abc":
+            assert getattr(r, f"{m}_vote") == votes.get(m)
+        if not present:
+            assert r.majority_vote is None and r.weighted_vote is None and r.mean_score is None
+            continue
+        assert r.majority_vote == (2 * sum(votes.values()) > len(present))
+        w_for = sum(weights[m] * v for m, v in votes.items())
+        assert r.weighted_vote == (2 * w_for > sum(weights[m] for m in present))
+        mean = sum(min(scores[m] / (2 * thresholds[m]), 1.0) for m in present) / len(present)
+        assert abs(r.mean_score - mean) < 1e-12

@@ -58,8 +58,10 @@ def model_feature_table(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def _model_rows(spark: SparkSession, tables_dir: str, with_currency_risk: bool = True) -> DataFrame:
+    """Model inputs, checkpointed once: the pipeline's indexers and the trees each pass over them."""
     table = model_feature_table(spark, tables_dir)
-    return models.model_inputs(table, inputs.deduped_transactions(spark, tables_dir), with_currency_risk)
+    rows = models.model_inputs(table, inputs.deduped_transactions(spark, tables_dir), with_currency_risk)
+    return rows.checkpoint(eager=True)
 
 
 def fraud_classifier(spark: SparkSession, tables_dir: str, kind: str = "forest") -> DataFrame:
@@ -73,7 +75,6 @@ def fraud_classifier(spark: SparkSession, tables_dir: str, kind: str = "forest")
 def classifier_cross_validation(spark: SparkSession, tables_dir: str, kind: str = "forest", k: int = 5) -> DataFrame:
     """Per fold of the training split: labelled rows scored and the ROC AUC of a model fitted on the others."""
     rows = _model_rows(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isNotNull())
-    rows = rows.checkpoint(eager=True)
     results = []
     for fold in range(k):
         model = models.fit(rows.where(F.col("fold") != fold), kind)
@@ -90,7 +91,7 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, kind: str = "forest")
     """
     tx = inputs.transactions(spark, tables_dir)
     feedback = inputs.feedback(spark, tables_dir)
-    rows = _model_rows(spark, tables_dir, with_currency_risk=False).drop("label").checkpoint(eager=True)
+    rows = _model_rows(spark, tables_dir, with_currency_risk=False).drop("label")
     day = F.to_date("timestamp")
     out = None
     for period, first, last in PERIODS[1:]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -60,10 +60,9 @@ def passes_mod97(account: Column) -> Column:
 def confirmed(kind: str, value: Column) -> Column:
     """The checks of a kind beyond its pattern."""
     if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda part: F.length(F.ltrim(F.lit("0"), part)) < 4) & F.forall(
-            F.split(value, r"\."), lambda part: F.coalesce(F.right(part, F.lit(4)).cast("int"), F.lit(0)) <= 255)
+        return ~value.rlike(r"(?<![0-9])0*+(?:[0-9]{4}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])")
     if kind == "card":
-        return F.length(digits(value)).between(14, 19) & passes_luhn(digits(value))
+        return passes_luhn(digits(value))
     if kind == "phone":
         return F.length(digits(value)).between(10, 15)
     if kind == "iban":

@@ -64,14 +64,14 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     slices, groups = -(-size["n"] // CANDIDATE_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
     bits = int(size["norm"] or 1).bit_length() + 1
     vectors = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).alias("slice"),
-                             F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("bigint").alias("group"))
+                             F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
     asked = (queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
              .withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups))))
     state = asked.select("query_id", F.lit(-(1 << bits)).cast("bigint").alias("low"), F.lit(k).cast("bigint").alias("need"))
 
     def blocks(function, schema: str) -> DataFrame:
         spread = (asked.join(state, "query_id")
-                  .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).cast("bigint")))
+                  .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1)))))
         return (spread.groupBy("slice", "group").cogroup(vectors.groupBy("slice", "group"))
                 .applyInPandas(function, schema))
 

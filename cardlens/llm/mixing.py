@@ -106,5 +106,5 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
     doc_id = names.get("doc_id", "doc_id")
     places = (mix_sources(docs, weights, **names).where("doc_id is not null")
               .groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position")))
-    return (docs.join(places, docs[doc_id] == F.col("_id"), "left")
-            .orderBy(F.col("_position").asc_nulls_last(), doc_id).select(*[docs[c] for c in docs.columns]))
+    return (docs.select(F.col(doc_id).alias("_id"), F.struct("*").alias("_row")).join(places, "_id", "left")
+            .orderBy(F.col("_position").asc_nulls_last(), "_id").select("_row.*"))

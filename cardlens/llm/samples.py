@@ -18,6 +18,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int, u
     named = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & (F.lit(True) if usable is None else usable))
     picked = (named.groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(limit))
-    rows = (docs.where(F.length(text) <= LONGEST).join(F.broadcast(picked), F.col(doc_id) == F.col("_id"))
-            .select("_id", F.col(text).alias("_text"), "_label").limit(2 * limit).collect())
+    rows = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(F.length("_text") <= LONGEST)
+            .join(F.broadcast(picked), "_id").select("_id", "_text", "_label").limit(2 * limit).collect())
     return [(r["_text"], r["_label"]) for r in sorted(rows)]

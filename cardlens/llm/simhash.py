@@ -116,7 +116,6 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
 
     One row stays for each id.  Rows with a null id can't be told apart and stay.
     """
-    kept = (near_duplicates(docs, shingle, distance).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id")
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
     return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))

@@ -1,8 +1,8 @@
 """Currency conversion: daily rates joined to transactions by calendar date.
 
 The long rate table has one row per (date, currency); it grows with the
-number of days, not with the transactions, so it is broadcast after a row
-count check and the fact table is never shuffled for the conversion.
+number of days, not with the transactions, so it is broadcast and the fact
+table is never shuffled for the conversion.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import nan_to_null, txn_date
-from cardlens.session import bounded_broadcast
 from cardlens.sources.rates import DATE_COLUMN, known_currencies, rate_columns, rates_long
 
 
@@ -29,10 +28,9 @@ def exchange_rates(tx: DataFrame, rates: DataFrame, currency: str = "currency",
             .select(F.col(DATE_COLUMN).alias("_rate_date"),
                     F.col("currency").alias("_rate_currency"),
                     F.col("rate").alias("_rate_value")))
-    long = bounded_broadcast(long)
     with_date = tx.withColumn("txn_date", txn_date(ts))
     joined = with_date.join(
-        long,
+        F.broadcast(long),
         (with_date["txn_date"] == long["_rate_date"]) & (with_date[currency] == long["_rate_currency"]),
         "left")
     listed = F.col(currency).isin(known) if known else F.lit(False)

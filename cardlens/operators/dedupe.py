@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def one_record_per_id(tx: DataFrame, key: str = "transaction_id", label: str = "is_fraud") -> DataFrame:
+    """One record for every id, ids with conflicting records included.
+
+    It is the smallest by all columns in table order, the label last, so that
+    labels never decide which amounts are seen.
+    """
+    record = F.struct(*[c for c in tx.columns if c != label], label)
+    return tx.groupBy(key).agg(F.min(record).alias("_r")).select("_r.*").select(*tx.columns)
+
+
 def dedupe_records(tx: DataFrame, key: str = "transaction_id") -> tuple[DataFrame, DataFrame]:
     """``(unique, conflicts)``.
 

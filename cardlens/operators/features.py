@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import epoch_micros, haversine_km, hour_of_day, ntz_from_micros, seconds_between
 from cardlens.operators.sequence import last_rows, prefix_sums, previous_row
-from cardlens.session import bounded_broadcast
+from cardlens.session import stored
 
 ORDER = ["timestamp", "transaction_id"]
 HOUR_US = 3_600_000_000
@@ -160,13 +160,14 @@ def homes_in_force(tx: DataFrame, homes: DataFrame, columns: list[str]) -> DataF
 
     Home versions become validity intervals [updated_at, next updated_at),
     so every row matches at most one version with an equi-join on the
-    customer and a range condition; the version table is broadcast when
-    small enough, else joined with a shuffle (AQE splits a hot customer).
+    customer and a range condition.  The versions are written before the
+    join: Spark then knows their size and picks a broadcast or a shuffle join,
+    and in a shuffle join it can split the rows of a very large customer.
     """
     w = Window.partitionBy("customer_id").orderBy("updated_at")
     versions = homes.select("customer_id", *columns, F.col("updated_at").alias("_from"),
                             F.lead("updated_at").over(w).alias("_to"))
-    versions = bounded_broadcast(versions)
+    versions = stored(versions, "home-versions")
     cond = ((tx["customer_id"] == versions["customer_id"]) & (tx["timestamp"] >= versions["_from"])
             & (versions["_to"].isNull() | (tx["timestamp"] < versions["_to"])))
     return tx.join(versions, cond, "left").select(tx["*"], *[versions[c] for c in columns])

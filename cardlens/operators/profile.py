@@ -6,6 +6,8 @@ one tiny result) that is then unpivoted into one row per column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,26 +112,25 @@ def time_span(df: DataFrame, ts: str = "timestamp") -> DataFrame:
                        .cast("long").alias("duration_us"))
 
 
-def _row_order(descending: bool) -> list[Column]:
-    if descending:
-        return [F.col("timestamp").desc(), F.col("transaction_id").desc(),
-                F.col("amount").desc_nulls_last(), F.col("is_fraud").desc_nulls_last()]
-    return [F.col("timestamp").asc(), F.col("transaction_id").asc(),
-            F.col("amount").asc_nulls_first(), F.col("is_fraud").asc_nulls_first()]
+# The order of transactions in time.
+TIME_ORDER = ("timestamp", "transaction_id", "amount", "is_fraud")
 
 
-def head_rows(df: DataFrame, n: int = 5) -> DataFrame:
-    """First ``n`` rows by (timestamp, transaction_id, amount, is_fraud), with a 1-based position."""
-    cols = df.columns
-    top = df.orderBy(*_row_order(False)).limit(n)
+def _row_order(columns: Sequence[str], descending: bool = False) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in columns]
+
+
+def head_rows(df: DataFrame, n: int = 5, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """First ``n`` rows by the columns of ``order``, with a 1-based position."""
+    top = df.orderBy(*_row_order(order)).limit(n)
     # At most n rows remain, so numbering them in one window is cheap.
-    w = Window.orderBy(*_row_order(False))
-    return top.select(F.row_number().over(w).cast("int").alias("position"), *cols)
+    w = Window.orderBy(*_row_order(order))
+    return top.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
 
 
-def tail_rows(df: DataFrame, n: int = 5) -> DataFrame:
+def tail_rows(df: DataFrame, n: int = 5, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Last ``n`` rows in the same order, still ascending, position 1 the earliest of them."""
     cols = df.columns
-    bottom = df.orderBy(*_row_order(True)).limit(n)
-    w = Window.orderBy(*_row_order(False))
+    bottom = df.orderBy(*_row_order(order, descending=True)).limit(n)
+    w = Window.orderBy(*_row_order(order))
     return bottom.select(F.row_number().over(w).cast("int").alias("position"), *cols)

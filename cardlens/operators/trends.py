@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import nan_to_null, txn_date
 from cardlens.operators.quantiles import exact_quantiles
+from cardlens.session import stored
 
 LABEL = "is_fraud"
 
@@ -41,6 +42,26 @@ def daily_fraud_trend(tx_usd: DataFrame) -> DataFrame:
         F.sum(F.when(y, F.col("amount_usd"))).alias("fraud_usd_total"))
 
 
+def segment_fraud_trend(tx: DataFrame, dimensions: tuple[str, ...] = ("channel", "currency")) -> DataFrame:
+    """Fraud rate per date and value of each dimension, beside the segment's usual rate and its share of the day's fraud.
+
+    Rows without a label don't count.  Rows without a value belong to no
+    segment but to the day's fraud.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in dimensions]))
+    daily = (tx.where(F.col(LABEL).isNotNull())
+             .select(txn_date("timestamp").alias("txn_date"), F.col(LABEL).alias("_fraud"), each.alias("_of"))
+             .groupBy("txn_date", "_of.dimension", "_of.segment")
+             .agg(F.count(F.lit(1)).alias("n_total"), F.count_if("_fraud").alias("n_fraud")))
+    # One row per date and segment from here on.
+    day, segment = Window.partitionBy("txn_date", "dimension"), Window.partitionBy("dimension", "segment")
+    return (daily.withColumn("_day_fraud", F.sum("n_fraud").over(day)).where(F.col("segment").isNotNull())
+            .select("txn_date", "dimension", "segment", "n_total", "n_fraud",
+                    _pct(F.col("n_fraud"), F.col("n_total")).alias("fraud_pct"),
+                    _pct(F.sum("n_fraud").over(segment), F.sum("n_total").over(segment)).alias("usual_fraud_pct"),
+                    _pct(F.col("n_fraud"), F.col("_day_fraud")).alias("day_fraud_share_pct")))
+
+
 def currency_daily_volume(tx_usd: DataFrame) -> DataFrame:
     """Per date and stored currency: payments, local volume and dollar volume."""
     return (tx_usd.where(F.col("currency").isNotNull())
@@ -73,12 +94,13 @@ def vendor_daily_spikes(tx: DataFrame, lookback: int = 7, min_fraud: int = 5, fa
 def amount_anomaly_zscores(tx_usd: DataFrame) -> DataFrame:
     """Distance of each amount from the customer's mean, in sample standard deviations.
 
-    The per-customer moments come from a partial aggregation and are joined
-    back on the customer; AQE splits the partitions of a very large customer.
+    The per-customer moments come from a partial aggregation.  They are written
+    before they are joined back, as Spark can split the rows of a very large
+    customer only where no aggregation feeds the join.
     """
     known = tx_usd.where(F.col("amount_usd").isNotNull())
-    stats = known.groupBy("customer_id").agg(F.avg("amount_usd").alias("_mean"),
-                                             F.stddev_samp("amount_usd").alias("_std"))
+    stats = stored(known.groupBy("customer_id").agg(F.avg("amount_usd").alias("_mean"),
+                                                    F.stddev_samp("amount_usd").alias("_std")), "customer-moments")
     z = F.when(F.col("_std").isNotNull() & (F.col("_std") != 0),
                (F.col("amount_usd") - F.col("_mean")) / F.col("_std"))
     return known.join(stats, "customer_id").select("transaction_id", "customer_id", "amount_usd", z.alias("zscore"))

@@ -109,6 +109,12 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return profile.head_rows(inputs.usd_transactions(spark, tables_dir), n)
 
 
+def head_rates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of the rate table as stored, repeated dates included."""
+    rates = inputs.raw_rates(spark, tables_dir)
+    return profile.head_rows(rates, n, ["date", *[c for c in rates.columns if c != "date"]])
+
+
 def tail_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return profile.tail_rows(inputs.usd_transactions(spark, tables_dir), n)
 

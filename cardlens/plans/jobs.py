@@ -1,8 +1,9 @@
 """Jobs that write tables, and the account, label, quality and feed analyses.
 
-Each function takes (spark, tables_dir).  Jobs write their outputs under a
-fresh folder inside the cluster's shared checkpoint location (see
-:func:`cardlens.session.run_dir`) and return the table they wrote, read back.
+Each function takes (spark, tables_dir).  Jobs write their outputs to ``out``,
+or to a folder of their own in the cluster's shared checkpoint location (see
+:func:`cardlens.session.output_dir`), replace what an earlier run left there and
+return the table they wrote, read back.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from cardlens.operators import graph, homes, labels, quality, trends
 from cardlens.operators.currency import convert_to_usd
 from cardlens.operators.dedupe import dedupe_records
 from cardlens.plans import inputs
-from cardlens.session import run_dir
+from cardlens.session import output_dir
 from cardlens.sources.sinks import read_table, write_table
 from cardlens.streaming import feed as feed_ops
 
@@ -30,7 +31,7 @@ def load_usd_transactions(spark: SparkSession, tables_dir: str, out: str | None
     """Validate both inputs, convert amounts to USD and write the table (replacing earlier output)."""
     tx = inputs.transactions(spark, tables_dir)
     rates = inputs.rates(spark, tables_dir)
-    out = out or run_dir(spark, "usd_transactions")
+    out = out or output_dir(spark, "usd_transactions", tables_dir)
     write_table(convert_to_usd(tx, rates), out)
     return read_table(spark, out)
 
@@ -38,7 +39,7 @@ def load_usd_transactions(spark: SparkSession, tables_dir: str, out: str | None
 def dedupe_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one record per id to ``unique`` and the records of conflicting ids to ``conflicts``."""
     unique, conflicts = dedupe_records(inputs.transactions(spark, tables_dir))
-    out = out or run_dir(spark, "dedupe")
+    out = out or output_dir(spark, "dedupe", tables_dir)
     write_table(conflicts, f"{out}/conflicts")
     write_table(unique, f"{out}/unique")
     return read_table(spark, f"{out}/unique")
@@ -48,7 +49,7 @@ def transaction_quality_checks(spark: SparkSession, tables_dir: str, out: str |
     """Write failing rows with their reason and passing rows; return failures per reason."""
     checked = quality.quality_reasons(inputs.transactions(spark, tables_dir), inputs.rates(spark, tables_dir),
                                       inputs.places(spark, tables_dir))
-    out = out or run_dir(spark, "quality")
+    out = out or output_dir(spark, "quality", tables_dir)
     write_table(checked, f"{out}/checked")
     written = read_table(spark, f"{out}/checked")
     write_table(written.where("reason IS NOT NULL"), f"{out}/quarantine")
@@ -59,14 +60,14 @@ def transaction_quality_checks(spark: SparkSession, tables_dir: str, out: str |
 def merge_label_feedback(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the current label of every transaction id and return it."""
     merged = labels.merge_label_feedback(inputs.transactions(spark, tables_dir), inputs.feedback(spark, tables_dir))
-    out = out or run_dir(spark, "labels")
+    out = out or output_dir(spark, "labels", tables_dir)
     write_table(merged, out)
     return read_table(spark, out)
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected feed messages with their reason and return them."""
-    out = out or run_dir(spark, "feed_quarantine")
+    out = out or output_dir(spark, "feed_quarantine", tables_dir)
     write_table(feed_ops.quarantined_messages(inputs.feed(spark, tables_dir)), out)
     return read_table(spark, out)
 
@@ -97,6 +98,10 @@ def daily_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.daily_fraud_trend(inputs.transactions_with_usd(spark, tables_dir))
 
 
+def segment_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.segment_fraud_trend(inputs.transactions(spark, tables_dir))
+
+
 def currency_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.currency_daily_volume(inputs.transactions_with_usd(spark, tables_dir))
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import correlation, ensemble, features, labels, models, rules
 from cardlens.operators.currency import with_usd_amount
+from cardlens.operators.dedupe import one_record_per_id
 from cardlens.plans import inputs
 from cardlens.plans.jobs import TRAIN_CUTOFF
-from cardlens.session import bounded_broadcast, run_dir
+from cardlens.session import output_dir
 from cardlens.sources.sinks import read_table, write_table
 
 FEATURE_COLUMNS = ["transaction_id", "customer_id", "split", "fold", "month", "secs_since_prev", "n_prev_same_hour",
@@ -24,14 +25,17 @@ PERIODS = [(1, dt.date(2025, 3, 1), dt.date(2025, 3, 10)), (2, dt.date(2025, 3,
            (3, dt.date(2025, 3, 21), dt.date(2025, 3, 31))]
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
+def build_feature_table(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = TRAIN_CUTOFF,
+                        records: DataFrame | None = None) -> DataFrame:
     """One row per deduplicated transaction: splits, all feature families, currency risk and the label.
 
+    ``records`` replaces the deduplicated transactions; it must have one row per id.
+
     The deduplicated rows are checkpointed once and shared by every feature
     family, so the dedupe shuffle runs once.
     """
     tx = inputs.transactions(spark, tables_dir)
-    dedup = inputs.deduped_transactions(spark, tables_dir).checkpoint(eager=True)
+    dedup = (inputs.deduped_transactions(spark, tables_dir) if records is None else records).checkpoint(eager=True)
     dedup_usd = with_usd_amount(dedup, inputs.rates(spark, tables_dir))
     parts = [
         labels.validation_splits(dedup, cutoff),
@@ -45,66 +49,82 @@ def build_feature_table(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
     table = dedup.select("transaction_id", "customer_id", "currency", "is_fraud")
     for p in parts:
         table = table.join(p, "transaction_id", "left")
-    risk = bounded_broadcast(labels.currency_risk_encoding(tx, cutoff).drop("n_train"))
+    risk = labels.currency_risk_encoding(tx, cutoff).drop("n_train")
     table = table.join(risk, table["currency"].eqNullSafe(risk["currency"]), "left").drop(risk["currency"])
     return table.select(*FEATURE_COLUMNS)
 
 
 def model_feature_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the feature table and return it."""
-    out = out or run_dir(spark, "features")
+    out = out or output_dir(spark, "model_features", tables_dir)
     write_table(build_feature_table(spark, tables_dir), out)
     return read_table(spark, out)
 
 
-def _model_rows(spark: SparkSession, tables_dir: str, with_currency_risk: bool = True) -> DataFrame:
-    """Model inputs, checkpointed once: the pipeline's indexers and the trees each pass over them."""
-    table = model_feature_table(spark, tables_dir)
-    rows = models.model_inputs(table, inputs.deduped_transactions(spark, tables_dir), with_currency_risk)
-    return rows.checkpoint(eager=True)
+def _model_rows(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
+    """Model inputs, checkpointed once: the pipeline's indexers and the trees each pass over them.
+
+    ``features_path`` names a table that :func:`model_feature_table` has written; without one it is built here.
+    """
+    table = read_table(spark, features_path) if features_path else build_feature_table(spark, tables_dir)
+    return models.model_inputs(table, inputs.deduped_transactions(spark, tables_dir)).checkpoint(eager=True)
 
 
-def fraud_classifier(spark: SparkSession, tables_dir: str, kind: str = "forest") -> DataFrame:
-    """Fit on the training split, score the test split: (transaction_id, score, predicted)."""
-    rows = _model_rows(spark, tables_dir)
+def fraud_classifier(spark: SparkSession, tables_dir: str, kind: str = "forest", features_path: str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Fit on the training split, write and return the test split's ``(transaction_id, score, predicted)``."""
+    rows = _model_rows(spark, tables_dir, features_path)
     model = models.fit(rows.where(F.col("split") == "train"), kind)
     scored = models.score(model, rows.where(F.col("split") == "test"))
-    return scored.select("transaction_id", "score", (F.col("score") >= 0.5).alias("predicted"))
+    out = out or output_dir(spark, f"classifier_scores_{kind}", tables_dir)
+    write_table(scored.select("transaction_id", "score", (F.col("score") >= 0.5).alias("predicted")), out)
+    return read_table(spark, out)
+
 
+def classifier_cross_validation(spark: SparkSession, tables_dir: str, kind: str = "forest", k: int = 5,
+                                features_path: str | None = None) -> DataFrame:
+    """Per fold of the training split: labelled rows scored and the ROC AUC of a model fitted on the others.
 
-def classifier_cross_validation(spark: SparkSession, tables_dir: str, kind: str = "forest", k: int = 5) -> DataFrame:
-    """Per fold of the training split: labelled rows scored and the ROC AUC of a model fitted on the others."""
-    rows = _model_rows(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isNotNull())
+    Currency risk is learned anew for each fold, as it must not know the labels that it is tested on.
+    """
+    rows = _model_rows(spark, tables_dir, features_path).where((F.col("split") == "train") & F.col("label").isNotNull())
     results = []
     for fold in range(k):
-        model = models.fit(rows.where(F.col("fold") != fold), kind)
-        scored = models.score(model, rows.where(F.col("fold") == fold))
+        known = rows.where(F.col("fold") != fold)
+        encoded = models.with_currency_risk_from(known, rows).checkpoint(eager=True)
+        model = models.fit(encoded.where(F.col("fold") != fold), kind)
+        scored = models.score(model, encoded.where(F.col("fold") == fold))
         results.append((fold, scored.count(), models.roc_auc(scored)))
     return spark.createDataFrame(results, "fold int, n_scored bigint, auc double")
 
 
-def rolling_retrain(spark: SparkSession, tables_dir: str, kind: str = "forest") -> DataFrame:
+def rolling_retrain(spark: SparkSession, tables_dir: str, kind: str = "forest", out: str | None = None) -> DataFrame:
     """For periods 2 and 3: merge reports known before the period, refit on earlier periods, score the period.
 
-    Currency risk is left out of the features here because it is fitted on
-    labels up to a fixed cutoff; every other feature uses only earlier rows.
+    Every id is scored, those with conflicting records included.  Currency
+    risk is left out of the features here because it is fitted on labels up to
+    a fixed cutoff; every other feature uses only earlier rows.
     """
     tx = inputs.transactions(spark, tables_dir)
     feedback = inputs.feedback(spark, tables_dir)
-    rows = _model_rows(spark, tables_dir, with_currency_risk=False).drop("label")
+    records = one_record_per_id(tx).checkpoint(eager=True)
+    rows = (models.model_inputs(build_feature_table(spark, tables_dir, records=records), records, with_currency_risk=False)
+            .drop("label").checkpoint(eager=True))
     day = F.to_date("timestamp")
-    out = None
+    every = None
     for period, first, last in PERIODS[1:]:
         start = dt.datetime.combine(first, dt.time())
         known = labels.merge_label_feedback(tx, feedback, before=start).select(
             "transaction_id", F.col("label").cast("double").alias("label"))
-        train = (rows.where(day < F.lit(first)).join(known, "transaction_id")
+        train = (rows.where((day >= F.lit(PERIODS[0][1])) & (day < F.lit(first))).join(known, "transaction_id")
                  .where(F.col("label").isNotNull()))
         model = models.fit(train, kind)
         target = rows.where((day >= F.lit(first)) & (day <= F.lit(last))).withColumn("label", F.lit(None).cast("double"))
         scored = models.score(model, target).select("transaction_id", F.lit(period).alias("period"), "score")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+        every = scored if every is None else every.unionByName(scored)
+    out = out or output_dir(spark, "rolling_scores", tables_dir)
+    write_table(every, out)
+    return read_table(spark, out)
 
 
 def _anomaly_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
@@ -150,7 +170,8 @@ def _quantile(df: DataFrame, col: str, q: float) -> float:
     return df.agg(F.percentile_approx(col, q, 10000).alias("q")).first()["q"]
 
 
-def ensemble_scores(spark: SparkSession, tables_dir: str, kind: str = "forest") -> DataFrame:
+def ensemble_scores(spark: SparkSession, tables_dir: str, kind: str = "forest",
+                    features_path: str | None = None) -> DataFrame:
     """Rule, classifier and anomaly scores of each test-split transaction, combined by vote and by mean.
 
     The classifier is fitted on the training split; the rule score and both
@@ -158,7 +179,7 @@ def ensemble_scores(spark: SparkSession, tables_dir: str, kind: str = "forest")
     percentile of each score over all transactions (one approximate
     aggregation each).  A member without a score for a row abstains.
     """
-    rows = _model_rows(spark, tables_dir)
+    rows = _model_rows(spark, tables_dir, features_path)
     model = models.fit(rows.where(F.col("split") == "train"), kind)
     test = rows.where(F.col("split") == "test")
     classifier = models.score(model, test).select("transaction_id", F.col("score").alias("classifier"))
@@ -179,3 +200,8 @@ def ensemble_scores(spark: SparkSession, tables_dir: str, kind: str = "forest")
               .join(recon, "transaction_id", "left")
               .join(cluster, "transaction_id", "left"))
     return ensemble.combine_votes(scores, thresholds, ENSEMBLE_WEIGHTS)
+
+
+def ensemble_metrics(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of each ensemble decision against the labels of the test split."""
+    return ensemble.decision_metrics(ensemble_scores(spark, tables_dir, features_path=features_path))

@@ -152,6 +152,23 @@ WITH {USD_TRANSACTIONS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ASC}) AS INTEGER) AS position, *
 FROM (SELECT * FROM usd ORDER BY {_ORDER_ASC} LIMIT 5)"""
 
+HEAD_RATES = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, *
+FROM (SELECT * FROM fx_rates ORDER BY ALL ASC NULLS FIRST LIMIT 5)"""
+
+SEGMENT_FRAUD_TREND = """
+WITH labelled AS (SELECT CAST(timestamp AS DATE) AS txn_date, * FROM card_txns WHERE is_fraud IS NOT NULL),
+cells AS (
+  SELECT txn_date, 'channel' AS dimension, channel AS segment, is_fraud FROM labelled
+  UNION ALL SELECT txn_date, 'currency', currency, is_fraud FROM labelled WHERE currency IS NOT NULL),
+usual AS (SELECT dimension, segment, 100.0 * count_if(is_fraud) / count(*) AS pct FROM cells GROUP BY ALL),
+days AS (SELECT txn_date, count_if(is_fraud) AS n FROM labelled GROUP BY ALL)
+SELECT txn_date, dimension, segment, CAST(count(*) AS BIGINT) AS n_total, CAST(count_if(is_fraud) AS BIGINT) AS n_fraud,
+  100.0 * count_if(is_fraud) / count(*) AS fraud_pct, any_value(usual.pct) AS usual_fraud_pct,
+  100.0 * count_if(is_fraud) / nullif(any_value(days.n), 0) AS day_fraud_share_pct
+FROM cells JOIN usual USING (dimension, segment) JOIN days USING (txn_date)
+GROUP BY txn_date, dimension, segment"""
+
 TAIL_ROWS = f"""
 WITH {USD_TRANSACTIONS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ASC}) AS INTEGER) AS position, *

@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from cardlens.plans import inputs
 from cardlens.session import run_dir
 from cardlens.streaming import jobs
 
-FEED_FILES = "txn_feed.parquet"
+# As a pattern the name may stand for a file or for a folder of files.
+FEED_FILES = "{txn_feed.parquet}"
 
 
 def ingest_transaction_feed(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def ingest_transaction_feed(spark: SparkSession, tables_dir: str, base: str | No
 
 def stream_scoring(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     base = base or run_dir(spark, "scoring")
-    q = jobs.start_scoring(jobs.feed_stream(spark, tables_dir, FEED_FILES), inputs.rates(spark, tables_dir),
+    q = jobs.start_scoring(jobs.feed_stream(spark, tables_dir, FEED_FILES), lambda: inputs.rates(spark, tables_dir),
                            f"{base}/alerts", f"{base}/scored", f"{base}/_checkpoint")
     q.awaitTermination()
     return jobs.read_alerts(spark, f"{base}/alerts")
@@ -51,8 +51,5 @@ def stream_velocity(spark: SparkSession, tables_dir: str, base: str | None = Non
     q.awaitTermination()
     mark = _watermark_micros(q.lastProgress)
     still_open = jobs.open_windows(inputs.feed(spark, tables_dir), mark)
-    try:
-        closed = spark.read.parquet(f"{base}/windows").drop("batch")
-    except AnalysisException:
-        return still_open
+    closed = spark.read.parquet(f"{base}/windows").drop("batch")
     return closed.unionByName(still_open)

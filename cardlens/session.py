@@ -1,14 +1,11 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: folders that all machines of the cluster share."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived side table may have before it is broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -18,9 +15,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     checkpoint folder); jobs write their side tables and stream checkpoints
     there so that executors on any machine can read them back.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -32,14 +27,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return shared_dir(spark, name, uuid.uuid4().hex)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else leave the join to Spark.
-
-    The row count is an action on a small derived table, so the check is cheap;
-    beyond the limit Spark plans a shuffle join and AQE handles skew.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+def output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of the job ``name`` over the tables of ``tables_dir``: a rerun replaces what it holds."""
+    return shared_dir(spark, "tables", re.sub(r"\W+", "_", tables_dir).strip("_"), name)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -49,12 +49,12 @@ def with_reason(feed: DataFrame) -> DataFrame:
 
 
 def payload_columns(payload: str = "payload") -> list[Column]:
-    """The 22 transaction fields of a valid payload with their table types; absent fields are null."""
+    """The 22 transaction fields of a valid payload with their table types; absent fields and impossible dates are null."""
     v = F.try_parse_json(F.col(payload))
     out = []
     for f in PAYLOAD_FIELDS:
         if f.name == "timestamp":
-            out.append(F.try_variant_get(v, "$.timestamp", "string").cast("timestamp_ntz").alias("timestamp"))
+            out.append(F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp_ntz").alias("timestamp"))
         elif f.name == "last_hour_activity":
             out.append(F.try_variant_get(v, "$.last_hour_activity", ACTIVITY_TYPE.simpleString())
                        .alias("last_hour_activity"))
@@ -97,7 +97,7 @@ LATENESS_BUCKETS = [("<1m", 0), ("1m-1h", 60), ("1h-6h", 3600), ("6h-1d", 21600)
 
 def feed_lateness_profile(feed: DataFrame) -> DataFrame:
     """Per lateness bucket of valid messages: message count and largest lateness in seconds."""
-    valid = valid_messages(feed)
+    valid = valid_messages(feed).where(F.col("timestamp").isNotNull())
     late = (F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("received_at")).cast("double") / 1e6)
     bucket = F.when(late < 0, F.lit("negative"))
     for label, lower in reversed(LATENESS_BUCKETS):

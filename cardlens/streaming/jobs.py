@@ -11,20 +11,22 @@ location records which batches are committed.
   per transaction id over all batches, resolved on read, so upserts cost one
   batch of writing rather than a rewrite of the table;
 * scoring converts each transaction's first valid message to US dollars with
-  the daily rates, applies the screening rules and appends alerts, skipping
-  ids already scored in earlier batches;
+  the daily rates as they are when the batch arrives, applies the screening
+  rules and appends alerts.  Scored ids are kept by date of payment, and a
+  batch reads those of its own dates only, so its cost doesn't grow with history;
 * velocity counts each customer's transactions per clock hour with a
-  two-hour watermark, de-duplicating redeliveries within the watermark.
+  two-hour allowance for late events, de-duplicating redeliveries within it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from cardlens.functions.columns import event_time, ntz_from_event_time
+from cardlens.functions.columns import event_time, ntz_from_event_time, txn_date
 from cardlens.operators.currency import with_usd_amount
 from cardlens.operators.rules import FLAG_NAMES, rule_flags
 from cardlens.sources.tables import FEED_SCHEMA
@@ -35,18 +37,11 @@ ALERT_MIN_SCORE = 2
 
 def feed_stream(spark: SparkSession, source_dir: str, pattern: str = "txn_feed*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The feed Parquet files in ``source_dir`` whose names match ``pattern``, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """The Parquet files in ``source_dir`` that match ``pattern``, or in folders that match it, as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch") < batch_id)
-    except AnalysisException:
-        return None
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def start_ingestion(stream: DataFrame, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
@@ -80,20 +75,26 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_dir).drop("batch")
 
 
-def start_scoring(stream: DataFrame, rates: DataFrame, alerts_dir: str, scored_dir: str,
+def start_scoring(stream: DataFrame, read_rates: Callable[[], DataFrame], alerts_dir: str, scored_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Score each transaction once, on its first valid message, and append alerts."""
+    """Score each transaction once, on its first valid message, and append alerts.
+
+    ``read_rates`` is called for every batch, so a running stream sees new days' rates.
+    """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         first = feed_ops.first_per_transaction(feed_ops.valid_messages(batch))
-        seen = _earlier_batches(spark, scored_dir, batch_id)
-        if seen is not None:
-            first = first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        first.select("transaction_id").write.mode("overwrite").parquet(f"{scored_dir}/batch={batch_id}")
-        scored_ids = spark.read.parquet(f"{scored_dir}/batch={batch_id}")
+        dated = first.select("transaction_id", F.coalesce(txn_date("timestamp").cast("string"), F.lit("none")).alias("day"))
+        if batch_id:
+            days = [r["day"] for r in dated.select("day").distinct().collect()]
+            seen = (spark.read.schema("transaction_id string, batch bigint, day string").parquet(scored_dir)
+                    .where((F.col("batch") < batch_id) & F.col("day").isin(days)))
+            dated = dated.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+        dated.write.mode("overwrite").partitionBy("day").parquet(f"{scored_dir}/batch={batch_id}")
+        scored_ids = spark.read.schema("transaction_id string").parquet(f"{scored_dir}/batch={batch_id}")
         fresh = first.join(scored_ids, "transaction_id", "left_semi")
-        priced = with_usd_amount(fresh, rates)
+        priced = with_usd_amount(fresh, read_rates())
         flags = rule_flags(priced, keep=["transaction_id", "customer_id", "timestamp", "currency"])
         (flags.where(F.col("score") >= ALERT_MIN_SCORE)
          .write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}"))
@@ -108,9 +109,14 @@ def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return spark.read.parquet(alerts_dir).select(*cols)
 
 
-def velocity_counts(stream: DataFrame, delay: str = "2 hours", size: str = "1 hour") -> DataFrame:
-    """Per customer and clock hour: de-duplicated transactions, closed windows only (append mode)."""
-    valid = feed_ops.valid_messages(stream).select("transaction_id", "customer_id", "timestamp")
+def velocity_counts(stream: DataFrame, delay: str = "3 hours", size: str = "1 hour") -> DataFrame:
+    """Per customer and clock hour: de-duplicated transactions, closed windows only (append mode).
+
+    Spark drops events by their own time, while the allowance counts from the
+    end of their window: ``delay`` is the allowance of two hours plus ``size``.
+    """
+    valid = (feed_ops.valid_messages(stream).where(F.col("timestamp").isNotNull())
+             .select("transaction_id", "customer_id", "timestamp"))
     timed = valid.withColumn("_event", event_time("timestamp")).withWatermark("_event", delay)
     unique = timed.dropDuplicatesWithinWatermark(["transaction_id"])
     counts = unique.groupBy(F.window("_event", size).alias("_w"), "customer_id").agg(
@@ -119,7 +125,7 @@ def velocity_counts(stream: DataFrame, delay: str = "2 hours", size: str = "1 ho
                          ntz_from_event_time(F.col("_w.end")).alias("window_end"), "n_transactions")
 
 
-def start_velocity(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "2 hours",
+def start_velocity(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "3 hours",
                    available_now: bool = True) -> StreamingQuery:
     """Write each closed hourly window once, as its micro-batch closes it."""
 
@@ -140,7 +146,7 @@ def open_windows(feed: DataFrame, watermark_micros: int | None, size_hours: int
     first valid message of every transaction, which is what the stream
     would emit once later events closed them.
     """
-    valid = feed_ops.first_per_transaction(feed_ops.valid_messages(feed))
+    valid = feed_ops.first_per_transaction(feed_ops.valid_messages(feed).where(F.col("timestamp").isNotNull()))
     start = F.date_trunc("hour", F.col("timestamp"))
     counts = (valid.groupBy("customer_id", start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("n_transactions"))

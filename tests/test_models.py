@@ -3,7 +3,7 @@
 import numpy as np
 import pyspark.sql.functions as F
 
-from cardlens.operators import correlation, labels, models
+from cardlens.operators import correlation, ensemble, labels, models
 from cardlens.plans import inputs
 from cardlens.plans import models as M
 
@@ -19,8 +19,8 @@ def test_forest_beats_floor_on_test_split(spark, sf001):
         "transaction_id", F.col("is_fraud").cast("double").alias("label"))
     assert scored.where("score < 0 OR score > 1").count() == 0
     assert _auc_against(scored, truth) >= 0.72
-    again = M.fraud_classifier(spark, sf001)
     a = {r.transaction_id: r.score for r in scored.collect()}
+    again = M.fraud_classifier(spark, sf001)
     b = {r.transaction_id: r.score for r in again.collect()}
     assert a == b
 
@@ -39,7 +39,17 @@ def test_rolling_retrain_quality(spark, sf001):
         part = scores.where(F.col("period") == period)
         assert part.count() > 0
         assert _auc_against(part, current) >= 0.70
-    assert scores.count() == scores.select("transaction_id").distinct().count()
+    due = (inputs.transactions(spark, sf001).where("timestamp >= '2025-03-11' AND timestamp < '2025-04-01'")
+           .select("transaction_id").distinct())
+    assert sorted(scores.select("transaction_id").collect()) == sorted(due.collect())
+
+
+def test_auc_is_exact(spark):
+    dice = np.random.default_rng(1)
+    score, label = dice.integers(0, 3000, 5000) / 3000, dice.integers(0, 2, 5000)
+    pairs = score[label == 1][:, None] - score[label == 0]
+    rows = spark.createDataFrame([(float(s), float(y)) for s, y in zip(score, label)], "score double, label double")
+    assert abs(models.roc_auc(rows) - ((pairs > 0).mean() + (pairs == 0).mean() / 2)) < 1e-9
 
 
 def test_reconstruction_error_matches_numpy(spark, sf001):
@@ -88,3 +98,6 @@ def test_ensemble_scores_cover_test_split(spark, sf001):
     labelled = out.where(F.col("is_fraud").isNotNull()).select(
         F.col("mean_score").alias("score"), F.col("is_fraud").cast("double").alias("label"))
     assert models.roc_auc(labelled) >= 0.85
+    for r in ensemble.decision_metrics(out).collect():
+        assert r.tp + r.fn == r.n_fraud and r.tp + r.fp + r.fn + r.tn == r.n_labelled == labelled.count()
+        assert r.precision is None or r.precision > r.n_fraud / r.n_labelled

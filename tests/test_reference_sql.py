@@ -1,5 +1,7 @@
 """Each analysis against its reference SQL, on the sf0.01 tables and on the odd-rows tables."""
 
+import os
+
 import pytest
 
 from cardlens.plans import analyses as A
@@ -26,6 +28,7 @@ CASES = {
     "amount_summary": (A.amount_summary, R.AMOUNT_SUMMARY),
     "time_span": (A.time_span, R.TIME_SPAN),
     "head_rows": (A.head_rows, R.HEAD_ROWS),
+    "head_rates": (A.head_rates, R.HEAD_RATES),
     "tail_rows": (A.tail_rows, R.TAIL_ROWS),
     "class_balance": (A.class_balance, R.CLASS_BALANCE),
     "value_counts": (A.value_counts, R.VALUE_COUNTS),
@@ -68,6 +71,7 @@ CASES = {
     "impossible_travel": (FE.impossible_travel, R.IMPOSSIBLE_TRAVEL),
     "customer_risk_profile": (J.customer_risk_profile, R.CUSTOMER_RISK_PROFILE),
     "daily_fraud_trend": (J.daily_fraud_trend, R.DAILY_FRAUD_TREND),
+    "segment_fraud_trend": (J.segment_fraud_trend, R.SEGMENT_FRAUD_TREND),
     "currency_daily_volume": (J.currency_daily_volume, R.CURRENCY_DAILY_VOLUME),
     "current_customer_homes": (J.current_customer_homes, R.CURRENT_CUSTOMER_HOMES),
     "country_allowlist_violations": (J.country_allowlist_violations, R.COUNTRY_ALLOWLIST_VIOLATIONS),
@@ -92,18 +96,26 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), duck(sf001), sql)
 
 
-def _rates_conflict(tables_dir: str) -> bool:
-    con = duck(tables_dir)
-    return con.execute(
-        "SELECT count(*) FROM (SELECT date FROM (SELECT DISTINCT * FROM fx_rates) GROUP BY date HAVING count(*) > 1)"
-    ).fetchone()[0] > 0
+@pytest.fixture(scope="module")
+def settled(odd, tmp_path_factory):
+    """The odd-rows tables with the smallest of the rate rows that share a date."""
+    folder = tmp_path_factory.mktemp("settled")
+    for name in os.listdir(odd):
+        if name != "fx_rates.parquet":
+            (folder / name).symlink_to(os.path.join(odd, name))
+    duck(odd).execute("COPY (SELECT * FROM fx_rates QUALIFY dense_rank() OVER (PARTITION BY date ORDER BY fx_rates) = 1) "
+                      f"TO '{folder}/fx_rates.parquet' (FORMAT parquet)")
+    return str(folder)
+
+
+def test_conflicting_rates_are_refused(spark, odd):
+    con = duck(odd)
+    if con.execute("SELECT date FROM (SELECT DISTINCT * FROM fx_rates) GROUP BY date HAVING count(*) > 1").fetchall():
+        with pytest.raises(RateConflictError):
+            A.convert_to_usd(spark, odd).collect()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_reference_sql_on_odd_rows(spark, settled, name):
     fn, sql = CASES[name]
-    if "rates AS (SELECT DISTINCT" in sql and _rates_conflict(odd):
-        with pytest.raises(RateConflictError):
-            fn(spark, odd).collect()
-        return
-    assert_same(fn(spark, odd), duck(odd), sql)
+    assert_same(fn(spark, settled), duck(settled), sql)

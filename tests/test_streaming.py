@@ -1,5 +1,7 @@
 """Streaming jobs: results equal the batch computation, whatever the batching and restarts."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -9,6 +11,7 @@ import pytest
 from cardlens.operators.currency import with_usd_amount
 from cardlens.operators.rules import rule_flags
 from cardlens.plans import inputs, streams
+from cardlens.sources.tables import FEED_SCHEMA
 from cardlens.streaming import feed as feed_ops
 from cardlens.streaming import jobs
 from tests.compare import rows_of_spark
@@ -73,7 +76,7 @@ def test_scoring_alerts_once_per_transaction(spark, sf001, split_feed):
     base = tempfile.mkdtemp(prefix="score-")
     rates = inputs.rates(spark, sf001)
     stream_of = lambda files: jobs.feed_stream(spark, split_feed, "txn_feed_*.parquet", files)
-    start = lambda s, available_now: jobs.start_scoring(s, rates, f"{base}/a", f"{base}/s", f"{base}/c", available_now)
+    start = lambda s, available_now: jobs.start_scoring(s, lambda: rates, f"{base}/a", f"{base}/s", f"{base}/c", available_now)
     _run_in_two_goes(start, stream_of)
     got = jobs.read_alerts(spark, f"{base}/a")
     first = feed_ops.first_per_transaction(feed_ops.valid_messages(inputs.feed(spark, sf001)))
@@ -92,3 +95,38 @@ def test_velocity_counts_within_bounds(spark, sf001):
     assert joined.where("all_events IS NULL OR n_transactions > all_events").count() == 0
     assert got.count() == got.select("customer_id", "window_start").distinct().count()
     assert got.where("window_end <> window_start + INTERVAL 1 HOUR").count() == 0
+
+
+def deliver(spark, folder, messages):
+    """Append made-up messages ``(id, timestamp)`` to a feed that is a folder of files."""
+    payloads = [json.dumps({"transaction_id": i, "customer_id": "CUST_00000001", "timestamp": at, "amount": 5000.0, "currency": "MXN",
+                            "channel": "pos"}) for i, at in messages]
+    rows = [(0, n, dt.datetime(2025, 3, 5), m[0], p) for n, (m, p) in enumerate(zip(messages, payloads))]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/txn_feed.parquet")
+
+
+def test_velocity_counts_late_events_across_restarts(spark, tmp_path):
+    """Each delivery is read by a new query that continues the state of the one before."""
+    for messages in ([("a", "2025-03-01T10:01:00"), ("b", "2025-03-01T12:30:01")],
+                     [("c", "2025-03-01T10:05:00"), ("a", "2025-03-01T10:01:00")], [("d", "2025-03-01T23:00:00")]):
+        deliver(spark, tmp_path, messages)
+        jobs.start_velocity(jobs.feed_stream(spark, str(tmp_path), streams.FEED_FILES), f"{tmp_path}/out",
+                            f"{tmp_path}/state").awaitTermination()
+    closed = {r["window_start"].hour: r["n_transactions"] for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert closed == {10: 2, 12: 1}
+
+
+def test_impossible_dates_and_later_copies(spark, tmp_path):
+    """A date that no calendar has doesn't end the jobs, and a copy in a later batch raises no second alert."""
+    rates = spark.createDataFrame([(dt.date(2025, 3, 1), 20.0, 1)], "date date, MXN double, USD bigint")
+    for messages in ([("a", "2025-02-30T10:00:00"), ("b", "2025-03-01T10:00:00")],
+                     [("b", "2025-03-01T10:00:00"), ("a", "2025-02-30T10:00:00"), ("c", "2025-03-01T11:00:00")]):
+        deliver(spark, tmp_path, messages)
+        stream = jobs.feed_stream(spark, str(tmp_path), streams.FEED_FILES)
+        jobs.start_scoring(stream, lambda: rates, f"{tmp_path}/alerts", f"{tmp_path}/scored", f"{tmp_path}/s1").awaitTermination()
+        jobs.start_ingestion(stream, f"{tmp_path}/table", f"{tmp_path}/bad", f"{tmp_path}/s2").awaitTermination()
+    assert sorted(r["transaction_id"] for r in jobs.read_ingested(spark, f"{tmp_path}/table").collect()) == ["a", "b", "c"]
+    scored = spark.read.parquet(f"{tmp_path}/scored").collect()
+    assert sorted(r["transaction_id"] for r in scored) == ["a", "b", "c"]
+    alerts = [r["transaction_id"] for r in jobs.read_alerts(spark, f"{tmp_path}/alerts").collect()]
+    assert len(alerts) == len(set(alerts)) and {"b", "c"} <= set(alerts)

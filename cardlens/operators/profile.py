@@ -98,7 +98,7 @@ def distinct_counts(df: DataFrame, columns: Mapping[str, str] = DISTINCT_COLUMNS
 
 
 def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str] = DISTINCT_COLUMNS,
-                           rsd: float = 0.02) -> DataFrame:
+                           rsd: float = 0.005) -> DataFrame:
     """Exact row count and HyperLogLog++ distinct estimates (bounded memory per task)."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"),
                   *[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()])

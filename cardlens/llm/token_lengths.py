@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.tokens import encoder
+from cardlens.session import stored
 
 # Lengths are summed in blocks of this many, so no task holds all of them.
 BLOCK = 1024
@@ -36,8 +37,9 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     The rows answer every other limit too: nothing changes between two lengths
     but the part ``limit * n_longer`` of the truncated total.
     """
-    counted = (lengths.groupBy(F.col(length).cast("bigint").alias("n_tokens")).agg(F.count(F.lit(1)).alias("n_docs"))
-               .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    # Written once, as it is read twice and the texts behind it are slow to encode.
+    counted = stored(lengths.groupBy(F.col(length).cast("bigint").alias("n_tokens")).agg(F.count(F.lit(1)).alias("n_docs"))
+                     .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)), "token-lengths")
     tokens = F.col("n_tokens") * F.col("n_docs")
     after = Window.partitionBy("block").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,9 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.session import stored
+
 ALLOW, BLOCK = "allow", "block"
 FEATURES = ["url_length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens",
-            "longest_part", "suffix_blocked", "suffix_seen"]
+            "longest_part"]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -57,7 +59,7 @@ def lexical_features(pages: DataFrame) -> DataFrame:
         "entropy": F.aggregate(F.array_distinct(signs), F.lit(0.0), surprise),
         "parameters": F.regexp_count(query, F.lit("[^&]+")), "hyphens": F.regexp_count(url, F.lit("[-_]")),
         "longest_part": F.array_max(F.transform(F.split(url, "[/.?&=#_-]"), F.length)),
-        "suffix": F.concat(F.substring_index("host", ".", -2), F.lit("/"), F.regexp_extract("path", "^/([^/]*)/", 1))})
+        "folder": F.regexp_extract("path", "^/([^/]*)/", 1)})
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str = "page_id", url: str = "url",
@@ -65,11 +67,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str
     """``(page_id, host, path, rule, verdict, blocked)`` for every page.
 
     Pages that a rule fits are the labelled ones.  A sample of at most ``limit``
-    of them trains gradient-boosted trees on the lexical features and on how
-    often the sample blocks the same suffix (the last two labels of the host and
-    the first folder).  The trees judge the pages without a rule; ``blocked`` is
-    their probability of a block, for every page.  If the sample lacks one of the
-    two verdicts, there is nothing to learn and pages without a rule are allowed.
+    of them trains gradient-boosted trees on the lexical features.  How often all
+    labelled sites with the same first folder are blocked then shifts the odds; a
+    site is the last two labels of a host with one first folder, and each weighs
+    the same.  Rules mostly decide whole sites, so trees that saw these shares would
+    recognise the sites by them and learn nothing for others.  ``blocked`` is the
+    probability of a block, for every page; it decides the pages without a rule.
+    If the sample lacks one of the two verdicts, there is nothing to learn and
+    pages without a rule are allowed.
     A null url has an empty host and path and is judged like any other.
     """
     host, path = split_url(F.col(url))
@@ -82,19 +87,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], page_id: str
     result = ["page_id", "host", "path", "rule"]
     if sample.select("label").distinct().count() < 2:
         return described.select(*result, F.coalesce("ruled", F.lit(ALLOW)).alias("verdict"), F.lit(0.0).alias("blocked"))
-    suffixes = (sample.groupBy("suffix").agg(F.sum("label").alias("_blocks"), F.count(F.lit(1)).alias("_seen")).checkpoint())
-    share = sample.agg(F.avg("label")).first()[0]
-
-    def vectors(rows: DataFrame, own: Column) -> DataFrame:
-        """``own`` is taken off the counts, so that a training row doesn't see its own label."""
-        seen = F.coalesce("_seen", F.lit(0)) - own.isNotNull().cast("int")
-        blocks = F.coalesce("_blocks", F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
-        known = (rows.join(F.broadcast(suffixes), "suffix", "left")
-                 .withColumns({"suffix_blocked": (blocks + share) / (seen + 1), "suffix_seen": F.log1p(seen)}))
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
-
-    model: GBTClassificationModel = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vectors(sample, F.col("label")))
-    judged = (model.transform(vectors(described, F.lit(None).cast("double")))
-              .withColumn("blocked", F.get(vector_to_array("probability"), F.lit(1))))
+    sites = (described.where("rule is not null").groupBy("folder", F.substring_index("host", ".", -2).alias("domain"))
+             .agg(F.avg((F.col("ruled") == BLOCK).cast("double")).alias("share")))
+    folders = stored(sites.groupBy("folder").agg(F.sum("share").alias("_blocks"), F.count(F.lit(1)).alias("_sites")), "url-folders")
+    usual = folders.agg(F.sum("_blocks") / F.sum("_sites")).first()[0]
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model: GBTClassificationModel = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vectors.transform(sample))
+    looks = F.get(vector_to_array("probability"), F.lit(1))
+    here = (F.coalesce("_blocks", F.lit(0.0)) + usual) / (F.coalesce("_sites", F.lit(0)) + 1)
+    block, allow = looks * here * (1 - usual), (1 - looks) * (1 - here) * usual
+    judged = (model.transform(vectors.transform(described)).join(folders, "folder", "left")
+              .withColumn("blocked", block / (block + allow)))
     guess = F.when(F.col("blocked") > 0.5, BLOCK).otherwise(ALLOW)
     return judged.select(*result, F.coalesce("ruled", guess).alias("verdict"), "blocked")

@@ -58,6 +58,23 @@ def test_trees_learn_from_the_ruled_pages(spark):
     assert len(rows) == 600 and right >= 570
 
 
+def test_unknown_sites_are_judged_by_their_looks(spark):
+    """Known sites are wholly good or bad, but a tenth of their pages look otherwise; pages without a rule are on other sites.
+
+    The endings have the same letters, so only the looks tell pages apart.
+    """
+    dice = random.Random(5)
+
+    def address(bad, ending):
+        name = "".join(dice.choices("0123456789" if bad else "abcdefgh", k=12))
+        return f"http://{name}.site{dice.randrange(10)}.{ending}/x/{dice.randrange(99)}"
+
+    made = [(bad, address(bad != (ending != "adb" and i % 10 == 0), ending))
+            for bad, ending in ((True, "bad"), (False, "dab"), (True, "adb"), (False, "adb")) for i in range(300)]
+    rows = urls.judge_urls(pages(spark, [a for _, a in made]), [("bad/", urls.BLOCK), ("dab/", urls.ALLOW)]).where("rule is null").collect()
+    assert len(rows) == 600 and sum((r["verdict"] == urls.BLOCK) == made[r["page_id"]][0] for r in rows) >= 570
+
+
 def test_nothing_to_learn_from(spark):
     only = urls.judge_urls(pages(spark, ["http://a.org/", "http://b.net/"]), RULES).collect()
     assert {r["verdict"] for r in only} == {urls.ALLOW}

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.totals import running_total
 
-# Weights are rounded to this many shares; a schedule repeats after as many slots.
-SHARES = 1000
 SCHEDULE = "source string, first bigint, last bigint, slots array<bigint>, period bigint"
 
 
-def to_shares(weights: Mapping[str, float], shares: int = SHARES) -> dict[str, int]:
-    """Whole shares in proportion to the weights, at least one each."""
-    total = sum(weights.values())
-    return {s: max(1, round(shares * w / total)) for s, w in weights.items()}
+def exact(weight: float) -> Fraction:
+    """The weight as a fraction: a short one if it gives the same number (0.1 is 1/10), else its binary value."""
+    short = Fraction(weight).limit_denominator(1_000_000)
+    return short if float(short) == weight else Fraction(weight)
 
 
-def fair_period(shares: Mapping[str, int]) -> list[str]:
+def to_shares(weights: Mapping[str, float]) -> dict[str, int]:
+    """The smallest whole shares in exactly the proportions of the weights."""
+    ratios = {s: exact(w) for s, w in weights.items()}
+    unit = math.lcm(*[r.denominator for r in ratios.values()])
+    whole = {s: int(r * unit) for s, r in ratios.items()}
+    common = math.gcd(*whole.values())
+    return {s: n // common for s, n in whole.items()}
+
+
+def fair_period(shares: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> list[str]:
     """The order of sources in one period, as long as the sum of the shares.
 
+    With ``blocks`` it ends early, once a source has had as many turns as it has blocks.
+
     Block ``i`` of a source with ``k`` of ``n`` shares is released at slot
     ``i * n // k`` and due by ``ceil((i + 1) * n / k)``; each slot goes to the
     released block that is due first.  After every slot each source is less than
@@ -38,6 +49,8 @@ def fair_period(shares: Mapping[str, int]) -> list[str]:
             heapq.heappush(ready, (-(-(i + 1) * n // shares[s]), s, i))
         _, s, i = heapq.heappop(ready)
         order.append(s)
+        if blocks and i + 1 == blocks[s]:
+            break
         if i + 1 < shares[s]:
             heapq.heappush(waiting, ((i + 1) * n // shares[s], s, i + 1))
     return order
@@ -46,23 +59,28 @@ def fair_period(shares: Mapping[str, int]) -> list[str]:
 def schedule(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tuple]:
     """Slots for all blocks of all sources: one row for each source and phase.
 
-    A phase lasts until a source runs out; the others then share its part.  Row
+    A phase is a number of whole periods, or the part of one until a source runs
+    out; the others then share its part.  So no more turns are planned than there
+    are blocks, however long the period of the weights is.  Row
     ``(source, first, last, slots, period)``: a block from ``first`` to ``last``
     (exclusive), ``i`` blocks into the phase, is at slot
     ``slots[i % len(slots)] + i // len(slots) * period``.
     """
     rows, done, slot = [], dict.fromkeys(blocks, 0), 0
     while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        order = fair_period({s: shares[s] for s in left})
-        periods = max(1, min(n // shares[s] for s, n in left.items()))
+        common = math.gcd(*[shares[s] for s in left])
+        parts = {s: shares[s] // common for s in left}
+        periods = min(n // parts[s] for s, n in left.items())
+        order = fair_period(parts, None if periods else left)
         slots = {s: [] for s in left}
         for place, s in enumerate(order, slot):
             slots[s].append(place)
         for s in left:
-            end = min(blocks[s], done[s] + periods * shares[s])
-            rows.append((s, done[s], end, slots[s], len(order)))
+            end = done[s] + max(1, periods) * len(slots[s])
+            if slots[s]:
+                rows.append((s, done[s], end, slots[s], len(order)))
             done[s] = end
-        slot += periods * len(order)
+        slot += max(1, periods) * len(order)
     return rows
 
 

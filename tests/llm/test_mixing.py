@@ -25,6 +25,25 @@ def test_schedule_gives_each_block_one_slot():
     assert len(used) == len(set(used)) == sum(blocks.values())
 
 
+def test_long_mixes_keep_to_the_weights_given():
+    dice = random.Random(3)
+    cases = [{f"s{i}": {0: 4.0, 1: 2.0, 2: 2.0, 3: 2.0}.get(i, 1.0) for i in range(20)}, {f"s{i}": (4.0, 2.0, 1.0)[i % 3] for i in range(1500)},
+             {"a": 0.1, "b": 0.7, "c": 1 / 3}, {f"s{i}": dice.random() for i in range(5)}]
+    for weights in cases:
+        blocks, total = {s: 20_000 // len(weights) * 4 for s in weights}, sum(weights.values())
+        turns = {slots[i % len(slots)] + i // len(slots) * period: s
+                 for s, first, last, slots, period in mixing.schedule(blocks, mixing.to_shares(weights)) for i in range(last - first)}
+        assert sorted(turns) == list(range(sum(blocks.values())))
+        seen = dict.fromkeys(weights, 0)
+        for slot in range(len(turns)):
+            s = turns[slot]
+            assert abs(seen[s] - slot * weights[s] / total) < 1 + 1e-6
+            seen[s] += 1
+            assert abs(seen[s] - (slot + 1) * weights[s] / total) < 1 + 1e-6
+            if seen[s] == blocks[s]:
+                break
+
+
 def test_all_documents_are_placed(spark):
     dice = random.Random(1)
     texts = [prose(dice.randrange(1, 60), i) for i in range(600)] + [None, "", prose(20_000, 1)]

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What is looked for, in order of precedence.  An e-mail address begins where a
-# run of its characters begins, or where the address before it ended.
+# run of its characters begins, or where the address before it ended.  An account
+# number is found by its first four signs; the group holds all that it may extend to.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+[A-Za-z0-9]?))[A-Z]{2}[0-9]{2}",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 # Words near a span that make it likelier to be personal data.
@@ -67,7 +68,7 @@ def confirmed(kind: str, value: Column) -> Column:
         return F.length(digits(value)).between(10, 15)
     if kind == "iban":
         bare = F.replace(value, F.lit(" "), F.lit(""))
-        return F.length(bare).between(15, 34) & passes_mod97(bare)
+        return F.length(bare).between(15, 34) & ~bare.rlike("[a-z]") & passes_mod97(bare)
     return F.lit(True)
 
 
@@ -85,6 +86,26 @@ def located(found: Column, gaps: Column) -> Column:
     return F.aggregate(pairs, start, step, lambda state: state["out"])
 
 
+def whole_accounts(heads: Column, runs: Column) -> Column:
+    """Account numbers from their beginnings and the runs of capitals and digits there.
+
+    The words after a number may look like a part of it, so the longest part of
+    the run that ends with a word and passes the checks counts.
+    """
+    def extended(head: Column, run: Column) -> Column:
+        words = F.split(run, " ")
+        parts = F.transform(words, lambda _, i: F.array_join(F.slice(words, 1, i + 1), " "))
+        value = F.try_element_at(F.filter(parts, lambda part: confirmed("iban", part)), F.lit(-1))
+        return F.struct(head["start"].alias("start"), (head["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    def add(out: Column, span: Column) -> Column:
+        free = (F.size(out) == 0) | (F.get(out, F.size(out) - 1)["end"] <= span["start"])
+        return F.when(free, F.array_append(out, span)).otherwise(out)
+
+    found = F.filter(F.zip_with(heads, runs, extended), lambda span: span["value"].isNotNull())
+    return F.aggregate(found, F.array().cast("array<struct<start:int,end:int,value:string>>"), add)
+
+
 def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, text, spans)``: for each text its spans ``(start, kind, end, value, score)`` in order of start.
 
@@ -99,6 +120,9 @@ def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     rows = rows.select("doc_id", "text", *[
         F.when(F.size(k) > 0, located(F.col(k), F.split("text", p, -1))).otherwise(none).alias(k) for k, p in PATTERNS.items()])
 
+    runs = F.regexp_extract_all("text", F.lit(PATTERNS["iban"]), F.lit(1))
+    rows = rows.withColumn("iban", F.when(F.size("iban") > 0, whole_accounts(F.col("iban"), runs)).otherwise(none))
+
     def scored(kind: str, order: int) -> Column:
         plain, near = SCORES[kind]
 

@@ -67,6 +67,17 @@ def test_account_numbers_and_context(spark):
     assert rows[3] == []
 
 
+def test_account_numbers_before_other_words(spark):
+    number, spaced, other = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    cases = [(f"{number} The end", [number]), (f"{spaced} BIC COBADEFFXXX", [spaced]), (f"{spaced} 5 items", [spaced]),
+             (f"{spaced} {other} {number}", [spaced, other, number]), (f"AB12 {spaced} A", [spaced]), (f"é😀 {spaced}, {other}.", [spaced, other]),
+             (f"{number}x", []), (f"{number}X", []), (f"x{number}", []), (f"{number} " + "A1 " * 40, [number])]
+    for r in pii.find_pii(documents(spark, [text for text, _ in cases])).collect():
+        text, numbers = cases[r["doc_id"]]
+        accounts = [s for s in r["spans"] if s["kind"] == "iban"]
+        assert [s["value"] for s in accounts] == numbers == [text[s["start"]:s["end"]] for s in accounts], text
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     texts = ["write to a@b.example or +1 212 555 0100.", None, "", "nothing", "1.2.3.4", "9@1.2.3.4"]
     docs = documents(spark, texts, ids=[1, 2, 2, None, 5, 6])

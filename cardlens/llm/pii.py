@@ -20,7 +20,7 @@ PATTERNS = {
     "iban": r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+[A-Za-z0-9]?))[A-Z]{2}[0-9]{2}",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
-# Words near a span that make it likelier to be personal data.
+# Words near a span, on either side, that make it likelier to be personal data.
 CONTEXT = {
     "email": "mail|contact|write", "ip": "ip|address|host|login", "card": "card|visa|credit|pay",
     "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|transfer", "id": "ssn|social security|tax|identity",
@@ -128,7 +128,8 @@ def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
         def score(span: Column) -> Column:
             before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-            around = F.substr(F.col("text"), before + 1, span["start"] - before)
+            around = F.concat_ws("\n", F.substr(F.col("text"), before + 1, span["start"] - before),
+                                 F.substr(F.col("text"), span["end"] + 1, F.lit(CONTEXT_CHARS)))
             return F.struct(span["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                             span["end"].alias("end"), span["value"].alias("value"),
                             F.when(F.lower(around).rlike(rf"\b(?:{CONTEXT[kind]})"), near).otherwise(plain).alias("score"))

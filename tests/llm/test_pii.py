@@ -78,6 +78,11 @@ def test_account_numbers_before_other_words(spark):
         assert [s["value"] for s in accounts] == numbers == [text[s["start"]:s["end"]] for s in accounts], text
 
 
+def test_context_on_either_side(spark):
+    texts = ["my SSN is 123-45-6789", "123-45-6789 is my SSN", "123-45-6789" + " -" * 30 + " SSN", "SSN" + " -" * 30 + " 123-45-6789"]
+    assert found(spark, texts) == {0: [(10, "id", 21)], 1: [(0, "id", 11)], 2: [], 3: []}
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     texts = ["write to a@b.example or +1 212 555 0100.", None, "", "nothing", "1.2.3.4", "9@1.2.3.4"]
     docs = documents(spark, texts, ids=[1, 2, 2, None, 5, 6])

@@ -85,7 +85,7 @@ def schedule(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tuple
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = 16_384,
-                doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+                doc_id: str = "doc_id", source: str = "source", text: str = "text", size: str | None = None) -> DataFrame:
     """``(doc_id, source, n_chars, block, slot, position)`` for every document; reading by ``position`` gives the mix.
 
     A source's documents, in a fixed shuffled order, form blocks of
@@ -98,10 +98,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     ``weights`` names the target of each source; sources without one weigh as
     much as the smallest that has.  Without weights all sources weigh the same.
     A null source counts as the source named ``""``; a null text has no
-    characters.  Only one row per source (its size) goes to the driver.
+    characters.  ``size`` names a column to measure by instead of the characters
+    of the text.  Only one row per source (its size) goes to the driver.
     """
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
-                        F.coalesce(F.length(text), F.lit(0)).cast("bigint").alias("n_chars"))
+                        F.coalesce(F.col(size) if size else F.length(text), F.lit(0)).cast("bigint").alias("n_chars"))
     blocks = {r["source"]: -(-(r["n"] + 1) // block_chars)
               for r in sized.groupBy("source").agg(F.sum("n_chars").alias("n")).collect()}
     given = {s: w for s, w in (weights or {}).items() if w > 0}

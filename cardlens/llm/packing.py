@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.llm.mixing import mix_sources
 from cardlens.llm.tokens import encoder
-from cardlens.llm.totals import running_total
+from cardlens.llm.totals import BUCKETS, running_total
 from cardlens.session import stored
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -111,8 +112,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string")).mapInArrow(cut, PIECES)
 
 
+def mixed_pieces(pieces: DataFrame, docs: DataFrame, weights: Mapping[str, float], block: int,
+                 doc_id: str, source: str) -> DataFrame:
+    """``pieces`` with their ``position`` in a mix of the sources by tokens.
+
+    Pieces of documents without an id have no source that could be looked up.
+    """
+    sources = docs.groupBy(F.col(doc_id).cast("bigint").alias("doc_id")).agg(F.min(source).alias("source"))
+    known = pieces.join(sources, "doc_id", "left").select(F.struct(*pieces.columns).alias("piece"), "source", "length")
+    return mix_sources(known, weights, block, doc_id="piece", size="length").select("doc_id.*", "position")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", weights: Mapping[str, float] | None = None,
+                   source: str = "source") -> DataFrame:
     """Give every piece of every document its sequence and its offset there.
 
     Best-fit decreasing depends on the lengths alone.  The texts are encoded
@@ -120,6 +133,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     to the driver, which decides where runs of equal pieces go, and every piece
     finds its place from its number among the pieces of its length.
 
+    With ``weights`` the sequences are numbered so that reading them in order
+    follows the target weights of the sources: equal pieces are placed in the
+    order of the mix, and a sequence comes when the mix reaches its last piece.
+    The more pieces share a length, the closer the sequences keep to the weights.
+
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     Documents that are repeated or have a null id are packed like any other;
     an empty table gives an empty result.
@@ -128,11 +146,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, doc_id, text), "packing-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(best_fit_decreasing(counts, capacity), PLACES)
-    numbered = running_total(pieces.withColumn("key", F.struct("doc_id", "piece", "ids_crc32")).withColumn("one", F.lit(1)),
-                             "length", "key", "one", "number")
+    key, stretch = ["doc_id", "piece", "ids_crc32"], None
+    if weights is not None:
+        pieces = stored(mixed_pieces(pieces, docs, weights, capacity, doc_id, source), "packing-mix")
+        key = ["position", *key]
+        end = (pieces.agg(F.max("position")).first()[0] or 0) + 1
+        stretch = F.floor(F.col("position") / end * BUCKETS)
+    numbered = running_total(pieces.withColumn("key", F.struct(*key)).withColumn("one", F.lit(1)), "length", "key", "one", "number", stretch)
     turn = F.col("number") - F.col("first")
-    return (numbered.join(F.broadcast(places), "length")
+    packed = (numbered.join(F.broadcast(places), "length")
             .where((F.col("number") >= F.col("first")) & (F.col("number") < F.col("last")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
+            .select(*pieces.columns,
                     (F.col("sequence_id") + F.floor(turn / F.col("per_sequence"))).cast("bigint").alias("sequence_id"),
                     (F.col("place") + turn % F.col("per_sequence") * F.col("length")).cast("bigint").alias("offset")))
+    if weights is None:
+        return packed
+    packed = stored(packed, "packing-placed")
+    reached = (packed.groupBy("sequence_id").agg(F.max("position").alias("position"))
+               .select("sequence_id", "position", F.struct("position", "sequence_id").alias("key"), F.lit(1).alias("one"), F.lit(0).alias("all")))
+    order = running_total(reached, "all", "key", "one", "turn", stretch).select("sequence_id", "turn")
+    return packed.join(order, "sequence_id").select("doc_id", "piece", "start", "length", "ids_crc32",
+                                                    F.col("turn").cast("bigint").alias("sequence_id"), "offset")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
 
 
-def running_total(rows: DataFrame, group: str, key: str, size: str, name: str = "before") -> DataFrame:
+def running_total(rows: DataFrame, group: str, key: str, size: str, name: str = "before",
+                  bucket: Column | None = None) -> DataFrame:
     """Add ``name``: the sum of ``size`` over the rows of the same ``group`` that come earlier.
 
     The order inside a group is by a hash of ``key``, then ``key``, then
@@ -16,8 +17,9 @@ def running_total(rows: DataFrame, group: str, key: str, size: str, name: str =
     ``BUCKETS`` parts, and each part starts from the total of the parts before
     it, so a group with a third of all rows is spread over as many tasks as
     any other rows.  ``group`` must not be null; null sizes count as zero.
+    With ``bucket``, numbers that rise with ``key``, the order is that of ``key`` itself.
     """
-    cut = (rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+    cut = (rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)) if bucket is None else bucket)
            .repartition(F.col(group), F.col("_bucket")))
     inside = Window.partitionBy(group, "_bucket").orderBy(key, size).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import chat, mixing, packing, pii, quality, simhash, token_lengths, topk, toxicity, urls
+from cardlens.llm import chat, mixing, packing, pii, quality, repair, resampling, simhash, suffixes, token_lengths, topk, toxicity, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -102,3 +102,24 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document piece in training sequences."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_path(), SEQUENCE_TOKENS)
+
+
+def repaired_conversations(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and repaired hash for every ``conv_id`` of ``conversations``, also without turns."""
+    audit = repair.repair_audit(repair.repair_conversations(turns)).withColumnRenamed("conv_id", "id")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversations.join(audit, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they resemble the benchmark texts."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that came before."""
+    return (suffixes.without_repeats(table(spark, tables_dir, "documents"), length=100)
+            .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))

@@ -134,12 +134,13 @@ def passages(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for doc, tag, text, found in zip(*batch.columns):
                 text, found = text.as_py().encode(), found.values.flatten()
-                gram, at, n = found
+                gram, at = found[0], pc.divide(found[1], length)
+                n = pc.subtract(found[1], pc.multiply(at, length))
                 pieces = [text[a:a + m + length - 1] for a, m in zip(at.to_pylist(), n.to_pylist())]
                 yield pa.RecordBatch.from_arrays([gram, pa.repeat(doc, len(at)), pa.repeat(tag, len(at)), at, pa.array(pieces, pa.binary())],
                                                  names=["gram", *PLACE, "passage"])
 
-    listed = runs.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "at", "n")).alias("runs"))
+    listed = runs.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", F.col("at") * length + F.col("n"))).alias("runs"))
     return (texts.join(listed, ["doc", "tag"]).select("doc", "tag", "text", "runs")
             .mapInArrow(cut, "gram bigint, doc bigint, tag int, at bigint, passage binary"))
 
@@ -216,20 +217,22 @@ def without_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id",
     texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("tag"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     runs = stored(sifted_runs(window_runs(texts, length)), "passage-runs")
-    unsure = runs.where("not known")
+    calm = unsure = runs.where("not known")
     crowded = stored(unsure.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > CROWDED).select("gram"), "passage-anchors")
-    repeats = (runs.where("known").select(*PLACE, "n")
-               .union(repeats_by_anchor(passages(texts, unsure.join(crowded, "gram", "left_anti"), length), length)))
+    repeats = runs.where("known").select(*PLACE, "n")
     if not crowded.isEmpty():
+        calm = unsure.join(crowded, "gram", "left_anti")
         repeats = repeats.union(repeats_by_window(passages(texts, unsure.join(crowded, "gram", "left_semi"), length), length))
-    spans = repeats.groupBy("doc", "tag").agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("found"))
+    repeats = repeats.union(repeats_by_anchor(passages(texts, calm, length), length))
+    # A run has fewer windows than a passage has bytes, so place and size fit one number.
+    spans = repeats.groupBy("doc", "tag").agg(F.array_sort(F.collect_list(F.col("at") * length + F.col("n"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, words, found in zip(*batch.columns):
                 words, merged = words.as_py().encode(), []
-                for start, n in zip(*(c.to_pylist() for c in found.values.flatten())) if found.is_valid else ():
+                for start, n in (divmod(run, length) for run in found.as_py() or ()):
                     if merged and start <= merged[-1]["end"]:
                         merged[-1]["end"] = max(merged[-1]["end"], start + n + length - 1)
                     else:

@@ -59,10 +59,10 @@ def convert_to_usd(tx: DataFrame, rates: DataFrame) -> DataFrame:
     return converted.select(*cols)
 
 
-def with_usd_amount(tx: DataFrame, rates: DataFrame, name: str = "amount_usd") -> DataFrame:
-    """Keep the local ``amount`` and add the US-dollar amount as ``name``."""
+def with_usd_amount(tx: DataFrame, rates: DataFrame, name: str = "amount_usd", ts: str = "timestamp") -> DataFrame:
+    """Keep the local ``amount`` and add the US-dollar amount as ``name``; ``ts`` names the time of payment."""
     cols = tx.columns
-    converted = exchange_rates(tx, rates).withColumn(name, usd_amount())
+    converted = exchange_rates(tx, rates, ts=ts).withColumn(name, usd_amount())
     return converted.select(*cols, name)
 
 

@@ -90,3 +90,22 @@ def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields:
     size = F.size(combined)
     tail = F.slice(combined, F.greatest(size - n + 1, F.lit(1)), n)
     return joined.select(*df.columns, tail.alias(name))
+
+
+def latest_within(rows: DataFrame, events: DataFrame, key: str, at: str, width: int, name: str = "latest") -> DataFrame:
+    """Add ``name``: the latest of ``events`` of the same ``key`` before a row, at most ``width`` back, or null.
+
+    Both tables have ``key`` and ``at``, a time in whole units; events at the row's
+    own time don't count, and an event's time should be its own within its key.
+    The timeline is cut into spans of ``width``, and an event is listed in its own
+    span and in the next, so a key with very many rows is spread over its spans.
+    """
+    span = F.floor(F.col(at) / width)
+    listed = events.select(key, at, F.explode(F.array(span, span + 1)).alias("_span"), F.lit(True).alias("_event"),
+                           F.struct(*events.columns).alias(name))
+    asked = rows.select(key, at, span.alias("_span"), F.lit(False).alias("_event"), F.struct(*rows.columns).alias("_row"))
+    before = Window.partitionBy(key, "_span").orderBy(at, "_event").rowsBetween(Window.unboundedPreceding, -1)
+    found = (asked.unionByName(listed, allowMissingColumns=True)
+             .withColumn(name, F.last(name, ignorenulls=True).over(before)).where("not _event"))
+    near = F.col(at) - F.col(f"{name}.{at}") <= width
+    return found.withColumn(name, F.when(near, F.col(name))).select("_row.*", name)

@@ -45,6 +45,12 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_feed(spark, table_path(tables_dir, "txn_feed"))
 
 
+def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The online payments of the second processor, exact repeats removed, plus ``amount_usd``."""
+    auths = tables.read_auths(spark, table_path(tables_dir, "card_auths"))
+    return with_usd_amount(auths, rates(spark, tables_dir), ts="paid_at")
+
+
 def usd_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 23 transaction columns with ``amount`` in US dollars."""
     return convert_to_usd(transactions(spark, tables_dir), rates(spark, tables_dir))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import graph, homes, labels, quality, trends
+from cardlens.operators import bursts, cleaning, graph, homes, labels, quality, trends
 from cardlens.operators.currency import convert_to_usd
 from cardlens.operators.dedupe import dedupe_records
 from cardlens.plans import inputs
@@ -65,6 +65,21 @@ def merge_label_feedback(spark: SparkSession, tables_dir: str, out: str | None =
     return read_table(spark, out)
 
 
+def clean_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the clean transaction table for analysis, replacing earlier output, and return it."""
+    tx = inputs.transactions(spark, tables_dir)
+    current = labels.merge_label_feedback(tx, inputs.feedback(spark, tables_dir))
+    clean = cleaning.clean_transactions(inputs.deduped_transactions(spark, tables_dir), tx, inputs.rates(spark, tables_dir), current)
+    out = out or output_dir(spark, "clean_transactions", tables_dir)
+    write_table(clean, out)
+    return read_table(spark, out)
+
+
+def card_testing_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large online payments that follow a series of small ones at many vendors."""
+    return bursts.card_testing_bursts(inputs.payments(spark, tables_dir))
+
+
 def feed_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the rejected feed messages with their reason and return them."""
     out = out or output_dir(spark, "feed_quarantine", tables_dir)
@@ -130,5 +145,12 @@ def country_allowlist_violations(spark: SparkSession, tables_dir: str) -> DataFr
     return homes.country_allowlist_violations(inputs.transactions(spark, tables_dir), inputs.homes(spark, tables_dir))
 
 
+def customer_country_allowlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each customer may pay, from home records and legitimate payments."""
+    tx = inputs.transactions(spark, tables_dir)
+    current = labels.merge_label_feedback(tx, inputs.feedback(spark, tables_dir))
+    return homes.customer_country_allowlists(inputs.deduped_transactions(spark, tables_dir), tx, inputs.homes(spark, tables_dir), current)
+
+
 def device_sharing_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.device_sharing_rings(inputs.transactions(spark, tables_dir))

@@ -723,3 +723,52 @@ reach(src, dst) AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM re
 comp AS (SELECT src AS customer_id, min(dst) AS ring_id FROM reach GROUP BY src),
 sized AS (SELECT customer_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size FROM comp)
 SELECT customer_id, ring_id, CAST(ring_size AS BIGINT) AS ring_size FROM sized WHERE ring_size >= 2"""
+
+
+CARD_TESTING_BURSTS = """
+WITH rates AS (SELECT DISTINCT * FROM fx_rates),
+rates_no_base AS (SELECT * EXCLUDE (USD) FROM rates),
+rates_long AS (FROM rates_no_base UNPIVOT INCLUDE NULLS (rate FOR currency IN (COLUMNS(* EXCLUDE (date))))),
+a AS (SELECT DISTINCT * FROM card_auths WHERE card_number IS NOT NULL),
+p AS (SELECT a.auth_id, a.card_number, a.paid_at, a.vendor,
+             CASE WHEN isnan(a.amount) THEN NULL WHEN a.currency IN (SELECT currency FROM rates_long) THEN a.amount / nullif(r.rate, 0)
+                  ELSE a.amount END AS amount_usd
+      FROM a LEFT JOIN rates_long r ON r.date = CAST(a.paid_at AS DATE) AND r.currency = a.currency),
+small AS (SELECT * FROM p WHERE amount_usd > 0 AND amount_usd <= 5),
+ends AS (SELECT DISTINCT card_number, paid_at FROM small),
+bursts AS (SELECT e.card_number, e.paid_at AS burst_end, count(*) AS n_small, count(DISTINCT s.vendor) AS n_vendors
+           FROM ends e JOIN small s ON s.card_number = e.card_number AND s.paid_at BETWEEN e.paid_at - INTERVAL 10 MINUTE AND e.paid_at
+           GROUP BY 1, 2 HAVING count(DISTINCT s.vendor) >= 5)
+SELECT p.auth_id, p.card_number, p.paid_at, p.amount_usd, b.burst_end, b.n_small, b.n_vendors
+FROM p JOIN bursts b ON b.card_number = p.card_number AND b.burst_end >= p.paid_at - INTERVAL 60 MINUTE AND b.burst_end < p.paid_at
+WHERE p.amount_usd >= 100
+QUALIFY row_number() OVER (PARTITION BY p.auth_id ORDER BY b.burst_end DESC) = 1"""
+
+
+def _usual(column: str) -> str:
+    return f"""(SELECT folded, spelling AS {column}_usual FROM (
+      SELECT lower(trim({column}, ' ')) AS folded, trim({column}, ' ') AS spelling, count(*) AS n FROM card_txns WHERE {column} IS NOT NULL GROUP BY 1, 2)
+    QUALIFY row_number() OVER (PARTITION BY folded ORDER BY n DESC, spelling) = 1)"""
+
+
+CLEAN_TRANSACTIONS = f"""
+WITH {DEDUPED_CTE},
+rates AS (SELECT DISTINCT * FROM fx_rates),
+rates_long AS (FROM (SELECT * EXCLUDE (USD) FROM rates) UNPIVOT INCLUDE NULLS (rate FOR code IN (COLUMNS(* EXCLUDE (date))))),
+labels AS ({MERGE_LABEL_FEEDBACK}),
+c AS (SELECT d.* REPLACE (upper(trim(d.currency, ' ')) AS currency, v.vendor_usual AS vendor, k.country_usual AS country, l.label AS is_fraud)
+      FROM dedup d LEFT JOIN {_usual("vendor")} v ON v.folded = lower(trim(d.vendor, ' '))
+      LEFT JOIN {_usual("country")} k ON k.folded = lower(trim(d.country, ' ')) LEFT JOIN labels l ON l.transaction_id = d.transaction_id)
+SELECT c.*, CASE WHEN isnan(c.amount) THEN NULL WHEN c.currency = 'USD' THEN c.amount ELSE c.amount / nullif(r.rate, 0) END AS amount_usd
+FROM c LEFT JOIN rates_long r ON r.date = CAST(c.timestamp AS DATE) AND r.code = c.currency"""
+
+CUSTOMER_COUNTRY_ALLOWLISTS = f"""
+WITH {DEDUPED_CTE},
+homes AS ({CURRENT_CUSTOMER_HOMES}),
+labels AS ({MERGE_LABEL_FEEDBACK}),
+found AS (SELECT customer_id, home_country AS country FROM homes
+          UNION ALL SELECT customer_id, unnest(allowed_countries) FROM homes
+          UNION ALL SELECT d.customer_id, d.country FROM dedup d JOIN labels l USING (transaction_id) WHERE l.label = false
+          UNION ALL SELECT customer_id, NULL FROM card_txns
+          UNION ALL SELECT customer_id, NULL FROM homes)
+SELECT customer_id, coalesce(list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)), []) AS countries FROM found GROUP BY 1"""

@@ -8,12 +8,13 @@ job where it left off.
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardlens.operators import models
 from cardlens.plans import inputs
-from cardlens.session import run_dir
+from cardlens.session import exists, run_dir, stored
 from cardlens.streaming import jobs
 
 # As a pattern the name may stand for a file or for a folder of files.
@@ -36,12 +37,19 @@ def stream_scoring(spark: SparkSession, tables_dir: str, base: str | None = None
     return jobs.read_alerts(spark, f"{base}/alerts")
 
 
-def _watermark_micros(progress: dict | None) -> int | None:
-    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    when = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return int((when - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+def stream_model_scoring(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Fit a fraud classifier on the labelled transactions, then score each arriving one with it.
+
+    The model is saved beside the scores, and a restart goes on with the saved one.
+    """
+    base = base or run_dir(spark, "model-scoring")
+    if not exists(spark, f"{base}/model/metadata/_SUCCESS"):
+        rows = models.payment_inputs(inputs.deduped_with_usd(spark, tables_dir), keep=["transaction_id", F.col("is_fraud").cast("double").alias("label")])
+        models.fit(stored(rows.where("label is not null"), "payment-inputs")).write().overwrite().save(f"{base}/model")
+    q = jobs.start_model_scoring(jobs.feed_stream(spark, tables_dir, FEED_FILES), PipelineModel.load(f"{base}/model"), lambda: inputs.rates(spark, tables_dir),
+                                 f"{base}/scores", f"{base}/scored", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return jobs.read_scores(spark, f"{base}/scores")
 
 
 def stream_velocity(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -49,7 +57,5 @@ def stream_velocity(spark: SparkSession, tables_dir: str, base: str | None = Non
     base = base or run_dir(spark, "velocity")
     q = jobs.start_velocity(jobs.feed_stream(spark, tables_dir, FEED_FILES), f"{base}/windows", f"{base}/_checkpoint")
     q.awaitTermination()
-    mark = _watermark_micros(q.lastProgress)
-    still_open = jobs.open_windows(inputs.feed(spark, tables_dir), mark)
     closed = spark.read.parquet(f"{base}/windows").drop("batch")
-    return closed.unionByName(still_open)
+    return closed.unionByName(jobs.open_windows(inputs.feed(spark, tables_dir), closed))

@@ -77,6 +77,15 @@ FEEDBACK_SCHEMA = T.StructType([
     T.StructField("reported_at", T.TimestampNTZType()),
 ])
 
+AUTHS_SCHEMA = T.StructType([
+    T.StructField("auth_id", T.LongType()),
+    T.StructField("card_number", T.LongType()),
+    T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("vendor", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("currency", T.StringType()),
+])
+
 FEED_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -141,6 +150,11 @@ def read_feedback(spark: SparkSession, path: str) -> DataFrame:
     return validate_columns(spark.read.parquet(path), FEEDBACK_SCHEMA, "label_feedback")
 
 
+def read_auths(spark: SparkSession, path: str) -> DataFrame:
+    """Online payments, exact repeats removed."""
+    return validate_columns(spark.read.parquet(path), AUTHS_SCHEMA, "card_auths").dropDuplicates()
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw feed messages as stored."""
     return validate_columns(spark.read.parquet(path), FEED_SCHEMA, "txn_feed")

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["card_txns", "fx_rates", "customer_homes", "city_places", "label_feedback", "txn_feed"]
+TABLES = ["card_txns", "fx_rates", "customer_homes", "city_places", "label_feedback", "txn_feed", "card_auths"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -75,6 +75,9 @@ CASES = {
     "currency_daily_volume": (J.currency_daily_volume, R.CURRENCY_DAILY_VOLUME),
     "current_customer_homes": (J.current_customer_homes, R.CURRENT_CUSTOMER_HOMES),
     "country_allowlist_violations": (J.country_allowlist_violations, R.COUNTRY_ALLOWLIST_VIOLATIONS),
+    "card_testing_bursts": (J.card_testing_bursts, R.CARD_TESTING_BURSTS),
+    "clean_transactions": (J.clean_transactions, R.CLEAN_TRANSACTIONS),
+    "customer_country_allowlists": (J.customer_country_allowlists, R.CUSTOMER_COUNTRY_ALLOWLISTS),
     "vendor_daily_spikes": (J.vendor_daily_spikes, R.VENDOR_DAILY_SPIKES),
     "amount_anomaly_zscores": (J.amount_anomaly_zscores, R.AMOUNT_ANOMALY_ZSCORES),
     "adaptive_thresholds": (J.adaptive_thresholds, R.ADAPTIVE_THRESHOLDS),

@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch computation, whatever the batching and restarts."""
 
 import datetime as dt
+import itertools
 import json
 import os
 import tempfile
@@ -97,11 +98,14 @@ def test_velocity_counts_within_bounds(spark, sf001):
     assert got.where("window_end <> window_start + INTERVAL 1 HOUR").count() == 0
 
 
+OFFSETS = itertools.count()
+
+
 def deliver(spark, folder, messages):
-    """Append made-up messages ``(id, timestamp)`` to a feed that is a folder of files."""
+    """Append made-up messages ``(id, timestamp)`` to a feed that is a folder of files; offsets rise, as in any feed."""
     payloads = [json.dumps({"transaction_id": i, "customer_id": "CUST_00000001", "timestamp": at, "amount": 5000.0, "currency": "MXN",
                             "channel": "pos"}) for i, at in messages]
-    rows = [(0, n, dt.datetime(2025, 3, 5), m[0], p) for n, (m, p) in enumerate(zip(messages, payloads))]
+    rows = [(0, next(OFFSETS), dt.datetime(2025, 3, 5), m[0], p) for m, p in zip(messages, payloads)]
     spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/txn_feed.parquet")
 
 
@@ -130,3 +134,55 @@ def test_impossible_dates_and_later_copies(spark, tmp_path):
     assert sorted(r["transaction_id"] for r in scored) == ["a", "b", "c"]
     alerts = [r["transaction_id"] for r in jobs.read_alerts(spark, f"{tmp_path}/alerts").collect()]
     assert len(alerts) == len(set(alerts)) and {"b", "c"} <= set(alerts)
+
+
+def first_alerts(spark, feed, rates):
+    first = feed_ops.first_per_transaction(feed_ops.valid_messages(feed))
+    return rule_flags(with_usd_amount(first, rates), keep=["transaction_id", "customer_id", "timestamp", "currency"]).where("score >= 2")
+
+
+@pytest.mark.parametrize("per_batch", [1, 2, None])
+def test_alerts_do_not_depend_on_batching(spark, tmp_path, per_batch):
+    """Made-up repeats: another date, an earlier message that comes later, and one that takes an alert back."""
+    rates = spark.createDataFrame([(dt.date(2025, 3, 1), 20.0, 1)], "date date, MXN double, USD bigint")
+    received = [("a", 5, "2025-03-01", 900.0), ("b", 5, "2025-03-01", 90_000.0), ("a", 6, "2025-03-02", 90_000.0),
+                ("b", 3, "2025-03-01", 80_000.0), ("c", 9, "2025-03-01", 90_000.0), ("c", 2, "2025-03-01", 1.0), ("d", 4, "2025-03-01", 90_000.0)]
+    for n, (i, hour, day, amount) in enumerate(received):
+        channel = "web" if amount == 1.0 else "pos"
+        payload = json.dumps({"transaction_id": i, "customer_id": "CUST_1", "timestamp": f"{day}T10:00:00", "amount": amount, "currency": "MXN" if channel == "pos" else "USD", "channel": channel})
+        spark.createDataFrame([(0, n, dt.datetime(2025, 3, 5, hour), i, payload)], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/txn_feed.parquet")
+        if per_batch == 1:
+            jobs.start_scoring(jobs.feed_stream(spark, str(tmp_path), streams.FEED_FILES), lambda: rates, f"{tmp_path}/a", f"{tmp_path}/s", f"{tmp_path}/c").awaitTermination()
+    stream = jobs.feed_stream(spark, str(tmp_path), streams.FEED_FILES, per_batch)
+    jobs.start_scoring(stream, lambda: rates, f"{tmp_path}/a", f"{tmp_path}/s", f"{tmp_path}/c").awaitTermination()
+    got = jobs.read_alerts(spark, f"{tmp_path}/a")
+    _same(got, first_alerts(spark, spark.read.parquet(f"{tmp_path}/txn_feed.parquet"), rates))
+    assert sorted(r["transaction_id"] for r in got.collect()) == ["a", "b", "d"]
+
+
+def test_a_second_run_repeats_no_window(spark, sf001, tmp_path):
+    once = streams.stream_velocity(spark, sf001, str(tmp_path)).collect()
+    again = streams.stream_velocity(spark, sf001, str(tmp_path)).collect()
+    assert sorted(once) == sorted(again)
+    assert len({(r["customer_id"], r["window_start"]) for r in again}) == len(again)
+
+
+def test_model_scores_each_transaction_once(spark, sf001, split_feed, tmp_path):
+    """The same scores in one go and in parts with a restart, also for values that training never saw."""
+    whole = streams.stream_model_scoring(spark, sf001, f"{tmp_path}/one")
+    model = streams.PipelineModel.load(f"{tmp_path}/one/model")
+    start = lambda s, available_now: jobs.start_model_scoring(s, model, lambda: inputs.rates(spark, sf001), f"{tmp_path}/p", f"{tmp_path}/s", f"{tmp_path}/c", available_now)
+    _run_in_two_goes(start, lambda files: jobs.feed_stream(spark, split_feed, "txn_feed_*.parquet", files))
+    _same(jobs.read_scores(spark, f"{tmp_path}/p"), whole)
+    feed = inputs.feed(spark, sf001)
+    first = feed_ops.first_per_transaction(feed_ops.valid_messages(feed))
+    joined = first.select("transaction_id", "is_outside_home_country").join(whole, "transaction_id")
+    assert whole.count() == first.count() == joined.count()
+    assert whole.where("score is null or not score between 0 and 1").count() == 0
+    means = {r[0]: r[1] for r in joined.groupBy("is_outside_home_country").agg(F.avg("score")).collect()}
+    assert means[True] > means[False]
+    _same(streams.stream_model_scoring(spark, sf001, f"{tmp_path}/one"), whole)
+    deliver(spark, tmp_path, [("new", "2025-02-30T10:00:00")])
+    jobs.start_model_scoring(jobs.feed_stream(spark, str(tmp_path), streams.FEED_FILES), model, lambda: inputs.rates(spark, sf001),
+                             f"{tmp_path}/n1", f"{tmp_path}/n2", f"{tmp_path}/n3").awaitTermination()
+    assert 0 <= jobs.read_scores(spark, f"{tmp_path}/n1").first()["score"] <= 1

@@ -159,3 +159,32 @@ def drift_report(tx_usd: DataFrame, base_start: dt.date, split: dt.date, end: dt
         _pct(F.col("_bf"), F.when(F.col("_bl") > 0, F.col("_bl"))).alias("base_fraud_pct"),
         _pct(F.col("_cf"), F.when(F.col("_cl") > 0, F.col("_cl"))).alias("cur_fraud_pct"),
         ((cs - bs) * F.log(cs / bs)).alias("psi_term"))
+
+
+def fraud_rate_change_points(tx: DataFrame, dimensions: list[str], limit: float = 1.63) -> DataFrame:
+    """For every segment of each dimension, the day on which its fraud rate shifted most.
+
+    The running fraud count of a steady segment grows in step with its payments.  The day
+    after which the two are furthest apart splits the segment into before and after;
+    ``statistic`` is that distance over the spread that chance gives it, and a shift counts
+    as real above ``limit``, which one steady segment in a hundred exceeds.
+
+    Rows are counted by day before anything is ordered.  Counts are multiplied as
+    decimals, which don't overflow.
+    """
+    labelled = tx.where(F.col(LABEL).isNotNull()).select(txn_date("timestamp").alias("day"), F.col(LABEL).cast("bigint").alias("fraud"), *dimensions)
+    daily = (labelled.unpivot(["day", "fraud"], dimensions, "dimension", "segment").where("segment is not null")
+             .groupBy("dimension", "segment", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("fraud").alias("f")))
+    key = Window.partitionBy("dimension", "segment")
+    so_far = key.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = daily.select("dimension", "segment", "day", F.lead("day").over(key.orderBy("day")).alias("change_date"),
+                        *[F.sum(c).over(w).cast("decimal(19,0)").alias(a) for a, c, w in
+                          (("n_day", "n", so_far), ("f_day", "f", so_far), ("n_all", "n", key), ("f_all", "f", key))])
+    distance = F.abs(F.col("n_all") * F.col("f_day") - F.col("f_all") * F.col("n_day"))
+    best = (days.where("change_date is not null and f_all > 0 and f_all < n_all").withColumn("distance", distance)
+            .groupBy("dimension", "segment").agg(F.max_by(F.struct(*days.columns[2:], "distance"), F.struct("distance", -F.datediff("day", F.lit("1970-01-01")))).alias("b"))
+            .select("dimension", "segment", "b.*"))
+    n, f, n_day, f_day = (F.col(c).cast("double") for c in ("n_all", "f_all", "n_day", "f_day"))
+    statistic = F.col("distance").cast("double") / F.sqrt(n * f * (n - f))
+    return best.select("dimension", "segment", "change_date", (100 * f_day / n_day).alias("pct_before"), (100 * (f - f_day) / (n - n_day)).alias("pct_after"),
+                       statistic.alias("statistic"), (statistic > limit).alias("changed"))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import bursts, cleaning, graph, homes, labels, quality, trends
+from cardlens.operators import bursts, cleaning, graph, habits, homes, labels, quality, trends
 from cardlens.operators.currency import convert_to_usd
 from cardlens.operators.dedupe import dedupe_records
 from cardlens.plans import inputs
@@ -133,6 +133,21 @@ def adaptive_thresholds(spark: SparkSession, tables_dir: str, q: float = 0.99) -
     return trends.adaptive_thresholds(inputs.deduped_with_usd(spark, tables_dir), q)
 
 
+def fraud_rate_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the fraud rate of each channel, currency, country and vendor category shifted most."""
+    return trends.fraud_rate_change_points(inputs.transactions(spark, tables_dir), ["channel", "currency", "country", "vendor_category"])
+
+
+def behaviour_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each customer's steps between vendor categories are."""
+    return habits.behaviour_sequence_anomalies(inputs.deduped_transactions(spark, tables_dir))
+
+
+def time_of_day_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each payment's time of day lies from the customer's usual time."""
+    return habits.time_of_day_anomalies(inputs.deduped_transactions(spark, tables_dir))
+
+
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.drift_report(inputs.transactions_with_usd(spark, tables_dir), MONTH_START, MONTH_SPLIT, MONTH_END)
 

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import correlation, ensemble, features, labels, models, rules
-from cardlens.operators.currency import with_usd_amount
+from cardlens.operators import correlation, ensemble, features, isolation, labels, models, rules
+from cardlens.operators.currency import convert_to_usd, with_usd_amount
 from cardlens.operators.dedupe import one_record_per_id
 from cardlens.plans import inputs
 from cardlens.plans.jobs import TRAIN_CUTOFF
@@ -139,6 +139,13 @@ def reconstruction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataF
     return models.reconstruction_errors(matrix, 3, models.PCA_FEATURES, required)
 
 
+def isolation_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How easily random splits isolate each transaction from the others; labels play no part."""
+    usd = convert_to_usd(inputs.deduped_transactions(spark, tables_dir), inputs.rates(spark, tables_dir))
+    matrix = correlation.numeric_feature_matrix(usd, keep=["transaction_id"])
+    return isolation.isolation_scores(matrix, models.PCA_FEATURES)
+
+
 def cluster_anomaly_scores(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Distance of each transaction's standardised numeric features from its nearest k-means centre.
 

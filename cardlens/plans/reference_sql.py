@@ -772,3 +772,43 @@ found AS (SELECT customer_id, home_country AS country FROM homes
           UNION ALL SELECT customer_id, NULL FROM card_txns
           UNION ALL SELECT customer_id, NULL FROM homes)
 SELECT customer_id, coalesce(list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)), []) AS countries FROM found GROUP BY 1"""
+
+BEHAVIOUR_SEQUENCE_ANOMALIES = f"""
+WITH {DEDUPED_CTE},
+o AS (SELECT *, lag(vendor_category) OVER w AS prev_category, row_number() OVER w AS place FROM dedup
+      WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp, transaction_id)),
+s AS (SELECT transaction_id, customer_id, prev_category, vendor_category AS category, CAST(timestamp AS DATE) AS d, place FROM o WHERE place > 1),
+own AS (SELECT t.transaction_id, count(*) FILTER (WHERE e.category = t.category) AS pair, count(e.d) AS n
+        FROM s t LEFT JOIN s e ON e.customer_id = t.customer_id AND e.prev_category = t.prev_category AND e.d < t.d GROUP BY 1),
+daily AS (SELECT prev_category, category, d, count(*) AS n FROM s GROUP BY ALL),
+days AS (SELECT DISTINCT prev_category, category, d FROM s),
+general AS (SELECT x.prev_category, x.category, x.d, coalesce(sum(y.n) FILTER (WHERE y.prev_category = x.prev_category AND y.category = x.category), 0) AS pair,
+                   coalesce(sum(y.n) FILTER (WHERE y.prev_category = x.prev_category), 0) AS n, count(DISTINCT y.category) AS v
+            FROM days x LEFT JOIN daily y ON y.d < x.d GROUP BY ALL),
+p AS (SELECT s.*, -ln((own.pair + 10 * (g.pair + 1) / (g.n + g.v + 1)) / (own.n + 10)) AS surprise
+      FROM s JOIN own USING (transaction_id) JOIN general g USING (prev_category, category, d))
+SELECT transaction_id, customer_id, prev_category, category, surprise,
+       avg(surprise) OVER (PARTITION BY customer_id ORDER BY place ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS recent_surprise FROM p"""
+
+TIME_OF_DAY_ANOMALIES = f"""
+WITH {DEDUPED_CTE},
+a AS (SELECT transaction_id, customer_id, timestamp, 2 * pi() * (epoch_us(timestamp) % 86400000000) / 86400000000 AS t FROM dedup),
+m AS (SELECT *, count(*) OVER w AS n, avg(cos(t)) OVER w AS c, avg(sin(t)) OVER w AS s FROM a
+      WINDOW w AS (PARTITION BY customer_id {_PRIOR})),
+u AS (SELECT *, sqrt(c * c + s * s) AS r, CASE WHEN sqrt(c * c + s * s) >= 0.000001 THEN (atan2(s, c) * 12 / pi() + 24) % 24 END AS h FROM m WHERE n >= 5),
+o AS (SELECT *, least(abs(t * 12 / pi() - h), 24 - abs(t * 12 / pi() - h)) AS off FROM u)
+SELECT transaction_id, customer_id, n AS n_earlier, round(r, 6) AS concentration, round(h, 6) % 24 AS usual_hour, round(off, 6) AS hours_off,
+       round(off / greatest(1, 12 / pi() * sqrt(-2 * ln(least(r, 1)))), 6) AS zscore FROM o"""
+
+FRAUD_RATE_CHANGE_POINTS = """
+WITH l AS (SELECT CAST(timestamp AS DATE) AS day, is_fraud, unnest(['channel', 'currency', 'country', 'vendor_category']) AS dimension,
+                  unnest([channel, currency, country, vendor_category]) AS segment FROM card_txns WHERE is_fraud IS NOT NULL),
+d AS (SELECT dimension, segment, day, count(*) AS n, count(*) FILTER (WHERE is_fraud) AS f FROM l WHERE segment IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER (PARTITION BY dimension, segment ORDER BY day) AS nd, sum(f) OVER (PARTITION BY dimension, segment ORDER BY day) AS fd,
+             sum(n) OVER (PARTITION BY dimension, segment) AS na, sum(f) OVER (PARTITION BY dimension, segment) AS fa,
+             lead(day) OVER (PARTITION BY dimension, segment ORDER BY day) AS change_date FROM d),
+b AS (SELECT * FROM c WHERE change_date IS NOT NULL AND fa > 0 AND fa < na
+      QUALIFY row_number() OVER (PARTITION BY dimension, segment ORDER BY abs(na * fd - fa * nd) DESC, day) = 1)
+SELECT dimension, segment, change_date, 100.0 * fd / nd AS pct_before, 100.0 * (fa - fd) / (na - nd) AS pct_after,
+       abs(na * fd - fa * nd) / sqrt(CAST(na AS DOUBLE) * fa * (na - fa)) AS statistic,
+       abs(na * fd - fa * nd) / sqrt(CAST(na AS DOUBLE) * fa * (na - fa)) > 1.63 AS changed FROM b"""

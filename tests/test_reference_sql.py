@@ -75,6 +75,9 @@ CASES = {
     "currency_daily_volume": (J.currency_daily_volume, R.CURRENCY_DAILY_VOLUME),
     "current_customer_homes": (J.current_customer_homes, R.CURRENT_CUSTOMER_HOMES),
     "country_allowlist_violations": (J.country_allowlist_violations, R.COUNTRY_ALLOWLIST_VIOLATIONS),
+    "behaviour_sequence_anomalies": (J.behaviour_sequence_anomalies, R.BEHAVIOUR_SEQUENCE_ANOMALIES),
+    "time_of_day_anomalies": (J.time_of_day_anomalies, R.TIME_OF_DAY_ANOMALIES),
+    "fraud_rate_change_points": (J.fraud_rate_change_points, R.FRAUD_RATE_CHANGE_POINTS),
     "card_testing_bursts": (J.card_testing_bursts, R.CARD_TESTING_BURSTS),
     "clean_transactions": (J.clean_transactions, R.CLEAN_TRANSACTIONS),
     "customer_country_allowlists": (J.customer_country_allowlists, R.CUSTOMER_COUNTRY_ALLOWLISTS),

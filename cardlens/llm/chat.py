@@ -21,8 +21,8 @@ DIGESTS = ("conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigi
 
 
 def escape(text: str, controls: tuple[str, ...]) -> str:
-    """Put a backslash before every control string and every backslash."""
-    return re.sub("|".join(map(re.escape, ("\\", *controls))), lambda m: "\\" + m[0], text)
+    """Double every backslash, and put one after the first character of every control string, which breaks it up."""
+    return re.sub(rf"(?s)\\|(?={'|'.join(map(re.escape, controls))}).", lambda m: m[0] + "\\", text)
 
 
 def unescape(text: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardlens.llm.samples import labelled_texts
 
 # Hashed features of each kind: single words, word pairs, three bytes in a row.
+LEAST_EXAMPLES = 8
 BITS = 18
 STEP = 1 << 20
 SPACES = b" \t\n\v\f\r"
@@ -98,11 +99,11 @@ def descend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
 def fit_quality(sample: list[tuple[str, int]], steps: int = 80) -> QualityModel:
     """Fit on three quarters of the sample and calibrate on the rest.
 
-    Without examples of both classes every text gets a probability of 1, so
-    only the fixed rules decide.
+    With fewer than ``LEAST_EXAMPLES`` of either class, every text gets a
+    probability of 1, so only the fixed rules decide.
     """
     size = 1 << BITS
-    if len({label for _, label in sample}) < 2:
+    if min(sum(y == label for _, y in sample) for label in (0, 1)) < LEAST_EXAMPLES:
         return QualityModel(np.zeros((3, size), np.float32), 0.0, 0.0, 500.0)
     columns, values, ends = [], [], [0]
     for text, _ in sample:
@@ -178,6 +179,6 @@ def kept_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5,
     return docs.mapInArrow(keep, docs.schema)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, limit: int = 3000) -> QualityModel:
-    """The classifier fitted on at most ``limit`` documents with a ``quality`` label."""
-    return fit_quality(labelled_texts(docs, labels, "quality", limit))
+def quality_model(docs: DataFrame, labels: DataFrame, limit: int = 3000, longest: int = 50_000) -> QualityModel:
+    """The classifier fitted on at most ``limit`` documents with a ``quality`` label and up to ``longest`` characters."""
+    return fit_quality(labelled_texts(docs, labels, "quality", limit, longest=longest))

@@ -113,9 +113,9 @@ def token_labels(texts: list[list[int]], label: np.ndarray, features: list[list[
 def fit_toxicity(sample: list[tuple[str, int]], steps: int = 25) -> ToxicityModel | None:
     """Label the words of toxic texts, fit the tagger to them, then a score on its marginals.
 
-    Gives no model unless both classes occur.
+    Gives no model unless both classes occur and some text has a word.
     """
-    if len({y for _, y in sample}) < 2:
+    if len({y for _, y in sample}) < 2 or not any(WORD.search(t) for t, _ in sample):
         return None
     known: dict[str, int] = {}
     texts = [[known.setdefault(w.lower(), len(known)) for w in WORD.findall(t)] for t, _ in sample]
@@ -220,6 +220,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, doc_id: str = "
     return rows.mapInArrow(score, SCORES)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, limit: int = 4000) -> ToxicityModel | None:
-    """The model fitted on at most ``limit`` documents with a ``toxic`` label; ``usable`` restricts the label rows."""
-    return fit_toxicity(labelled_texts(docs, labels, "toxic", limit, usable))
+def toxicity_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None, limit: int = 4000, longest: int = 50_000) -> ToxicityModel | None:
+    """The model fitted on at most ``limit`` documents with a ``toxic`` label and up to ``longest`` characters.
+
+    ``usable`` restricts the label rows.
+    """
+    return fit_toxicity(labelled_texts(docs, labels, "toxic", limit, usable, longest=longest))

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from cardlens.llm import chat
 from cardlens.llm.tokens import encoder
@@ -58,6 +59,17 @@ def test_markers_are_reserved_ids_in_place(spark, tokenizer):
         assert sum(turn["loss"]) == loss
 
 
+def test_escaped_texts_hold_no_control_string(tokenizer):
+    """The decoded text, encoded anew by a tokenizer that looks for its special strings, gives none of their ids."""
+    code, controls = encoder(tokenizer), (*chat.MARKERS, *encoder(tokenizer).special)
+    plain = Tokenizer.from_file(tokenizer)
+    for text in ("a <|endoftext|> b", "\\<|endoftext|>", "<|<|endoftext|>|>\\", "<turn></turn><text>", "".join(controls) * 2):
+        escaped = code.decode(code.encode(chat.escape(text, controls)))
+        assert chat.unescape(escaped) == text
+        assert not set(plain.encode(escaped).ids) & set(code.special.values())
+        assert not any(c in escaped for c in controls)
+
+
 def test_long_conversation_keeps_its_order(spark, tokenizer):
     turns = [(1, i, "assistant" if i % 2 else "user", f"turn {i}") for i in range(5000)]
     formatted = chat.format_conversations(rows(spark, turns).repartition(8), tokenizer)

@@ -49,3 +49,9 @@ def test_learned_verdicts_on_unseen_texts(spark):
     assert kept.schema == docs.schema
     assert {r["doc_id"] for r in kept.where("doc_id >= 200").collect()} == {r["doc_id"] for r in unseen if r["kept"]}
     assert quality.kept_documents(docs.limit(0), model).count() == quality.judge_quality(docs.limit(0), model).count() == 0
+
+
+def test_very_few_labels_leave_the_fixed_rules(spark):
+    for n in (1, 2, 3, 5):
+        model = quality.fit_quality([(prose(80, i), i % 2) for i in range(n)])
+        assert all(r["kept"] for r in quality.judge_quality(documents(spark, [prose(90, i) for i in range(50, 60)]), model).collect())

@@ -54,3 +54,7 @@ def test_nothing_to_learn_and_nothing_to_score(spark):
     model = toxicity.toxicity_model(docs, labels)
     assert [r["score"] for r in toxicity.score_toxicity(docs, model).collect()] == [0.0, 0.0]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_labelled_texts_without_words_give_no_model():
+    assert toxicity.fit_toxicity([("", 0), ("12 34", 1)]) is None

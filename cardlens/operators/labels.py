@@ -75,7 +75,7 @@ def currency_risk_encoding(tx: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def customer_number(customer_id: str = "customer_id"):
     """The digits after ``CUST_`` as an integer."""
-    return F.regexp_extract(F.col(customer_id), r"^CUST_(\d+)$", 1).cast("long")
+    return F.regexp_extract(F.col(customer_id), r"^CUST_(\d+)$", 1).try_cast("long")
 
 
 def validation_splits(tx: DataFrame, cutoff: dt.datetime, k: int = 5) -> DataFrame:

@@ -98,10 +98,10 @@ def distinct_counts(df: DataFrame, columns: Mapping[str, str] = DISTINCT_COLUMNS
 
 
 def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str] = DISTINCT_COLUMNS,
-                           rsd: float = 0.005) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimates (bounded memory per task)."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"),
-                  *[F.approx_count_distinct(c, rsd).alias(name) for name, c in columns.items()])
+                           bits: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog distinct estimates, off by about ``1 / sqrt(2 ** bits)``; few values are counted exactly."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), *[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)), F.lit(0)).alias(name) for name, c in columns.items()])
 
 
 def time_span(df: DataFrame, ts: str = "timestamp") -> DataFrame:

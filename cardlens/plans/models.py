@@ -81,6 +81,22 @@ def fraud_classifier(spark: SparkSession, tables_dir: str, kind: str = "forest",
     return read_table(spark, out)
 
 
+COMPARISON = ("kind string, n_scored bigint, n_fraud bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+              "precision double, recall double, f1 double, auc double, best boolean")
+
+
+def classifier_comparison(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
+    """Fit each kind of classifier on the training split and measure it on the labelled rows of the test split.
+
+    All kinds share one set of model inputs.  The best one has the highest ROC AUC; on a tie the first by name.
+    """
+    rows = _model_rows(spark, tables_dir, features_path)
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    found = {kind: models.flag_metrics(models.score(models.fit(train, kind), test)) for kind in sorted(models.KINDS)}
+    best = max(found, key=lambda kind: found[kind]["auc"])
+    return spark.createDataFrame([{"kind": kind, **values, "best": kind == best} for kind, values in found.items()], COMPARISON)
+
+
 def classifier_cross_validation(spark: SparkSession, tables_dir: str, kind: str = "forest", k: int = 5,
                                 features_path: str | None = None) -> DataFrame:
     """Per fold of the training split: labelled rows scored and the ROC AUC of a model fitted on the others.

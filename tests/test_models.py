@@ -3,7 +3,7 @@
 import numpy as np
 import pyspark.sql.functions as F
 
-from cardlens.operators import correlation, ensemble, labels, models
+from cardlens.operators import correlation, ensemble, labels, models, profile
 from cardlens.plans import inputs
 from cardlens.plans import models as M
 
@@ -101,3 +101,32 @@ def test_ensemble_scores_cover_test_split(spark, sf001):
     for r in ensemble.decision_metrics(out).collect():
         assert r.tp + r.fn == r.n_fraud and r.tp + r.fp + r.fn + r.tn == r.n_labelled == labelled.count()
         assert r.precision is None or r.precision > r.n_fraud / r.n_labelled
+
+
+def test_every_kind_of_classifier_beats_the_floor(spark, sf001):
+    rows = {r["kind"]: r for r in M.classifier_comparison(spark, sf001).collect()}
+    assert set(rows) == set(models.KINDS)
+    assert all(r["auc"] >= 0.72 for r in rows.values()), rows
+    for r in rows.values():
+        assert r["tp"] + r["fn"] == r["n_fraud"] and r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_scored"]
+    assert [k for k, r in rows.items() if r["best"]] == [max(rows, key=lambda k: rows[k]["auc"])]
+
+
+def test_metrics_by_hand(spark):
+    scored = spark.createDataFrame([(0.9, 1.0), (0.5, 0.0), (0.5, 1.0), (0.2, 1.0), (0.1, 0.0), (0.7, None)], "score double, label double")
+    found = models.flag_metrics(scored)
+    assert found == {"n_scored": 5, "n_fraud": 3, "tp": 2, "fp": 1, "fn": 1, "tn": 1, "precision": 2 / 3, "recall": 2 / 3, "f1": 2 / 3, "auc": found["auc"]}
+    assert abs(found["auc"] - 4.5 / 6) < 1e-9
+    none = models.flag_metrics(scored.where("score < 0.15"))
+    assert (none["precision"], none["recall"], none["f1"]) == (None, None, None)
+
+
+def test_no_usable_row_gives_no_error_score(spark):
+    matrix = spark.createDataFrame([("a", None, 1.0)], "transaction_id string, x double, y double")
+    assert models.reconstruction_errors(matrix, 1, ["x", "y"]).count() == 0
+
+
+def test_approximate_counts_are_close(spark, sf001):
+    exact, near = (f(inputs.transactions(spark, sf001)).first().asDict() for f in (profile.distinct_counts, profile.approx_distinct_counts))
+    assert exact.keys() == near.keys() and exact["n_rows"] == near["n_rows"]
+    assert all(abs(near[c] - n) <= (2 if n < 100 else 0.05 * n) for c, n in exact.items())

@@ -24,10 +24,10 @@ def brute(texts, target, percent=5):
     for counts, group in ((s, texts.values()), (t, target)):
         for text in group:
             counts.update(features(text)[1])
-    rows = {}
+    rows, all_s, all_t = {}, s.total(), t.total()
     for i, text in texts.items():
         n, found = features(text)
-        weight = sum(math.floor(1000 * math.log((t[b] + 1.0) * (s.total() + 10_000) / ((s[b] + 1.0) * (t.total() + 10_000)))) for b in found)
+        weight = sum(math.floor(1000 * math.log((t[b] + 1.0) * (all_s + 10_000) / ((s[b] + 1.0) * (all_t + 10_000)))) for b in found)
         h = int(hashlib.sha256(f"42:{i}".encode()).hexdigest()[:8], 16)
         rows[i] = [len(found), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296))), None, n]
     able = sorted((i for i in rows if rows[i][4] >= 20), key=lambda i: (-rows[i][2], i))

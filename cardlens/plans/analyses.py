@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import day_index, day_name, flatten_activity_columns, hour_of_day, txn_date
-from cardlens.operators import correlation, currency, distributions, profile, rules, segments
+from cardlens.operators import correlation, currency, distributions, patterns, profile, rules, segments
 from cardlens.plans import inputs
 from cardlens.sources.rates import rates_long
 
@@ -255,6 +255,14 @@ def rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.rule_flags(inputs.transactions_with_usd(spark, tables_dir))
 
 
+def fraud_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of up to three properties with much more fraud than each alone, as candidates for new rules."""
+    names = [*segments.DIMENSIONS, "currency", "country"]
+    found = {name: F.col(name) for name in names} | {
+        "over_1000": rules.rule_columns()["over_1000"], "night": hour_of_day("timestamp").isin(rules.NIGHT_HOURS)}
+    return patterns.fraud_patterns(inputs.transactions_with_usd(spark, tables_dir), found)
+
+
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.rule_flags(inputs.transactions_with_usd(spark, tables_dir),
                             keep=["transaction_id", "timestamp", "is_fraud"])

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.operators import bursts, cleaning, graph, habits, homes, labels, quality, trends
+from cardlens.operators import bursts, cleaning, graph, habits, homes, labels, quality, trends, vendors
 from cardlens.operators.currency import convert_to_usd
 from cardlens.operators.dedupe import dedupe_records
 from cardlens.plans import inputs
@@ -65,16 +65,24 @@ def merge_label_feedback(spark: SparkSession, tables_dir: str, out: str | None =
     return read_table(spark, out)
 
 
-def clean_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the clean transaction table for analysis, replacing earlier output, and return it."""
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx = inputs.transactions(spark, tables_dir)
     current = labels.merge_label_feedback(tx, inputs.feedback(spark, tables_dir))
-    clean = cleaning.clean_transactions(inputs.deduped_transactions(spark, tables_dir), tx, inputs.rates(spark, tables_dir), current)
+    return cleaning.clean_transactions(inputs.deduped_transactions(spark, tables_dir), tx, inputs.rates(spark, tables_dir), current)
+
+
+def clean_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the clean transaction table for analysis, replacing earlier output, and return it."""
     out = out or output_dir(spark, "clean_transactions", tables_dir)
-    write_table(clean, out)
+    write_table(_clean(spark, tables_dir), out)
     return read_table(spark, out)
 
 
+def compromised_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors whose visitors' cards turn fraudulent within a week, beside the usual share."""
+    return vendors.compromised_vendors(_clean(spark, tables_dir))
+
+
 def card_testing_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Large online payments that follow a series of small ones at many vendors."""
     return bursts.card_testing_bursts(inputs.payments(spark, tables_dir))

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import correlation, ensemble, features, isolation, labels, models, rules
+from cardlens.functions.columns import txn_date
+from cardlens.operators import correlation, ensemble, features, isolation, labels, learning, models, review, rules
 from cardlens.operators.currency import convert_to_usd, with_usd_amount
 from cardlens.operators.dedupe import one_record_per_id
 from cardlens.plans import inputs
 from cardlens.plans.jobs import TRAIN_CUTOFF
-from cardlens.session import output_dir
+from cardlens.session import exists, output_dir, run_dir
 from cardlens.sources.sinks import read_table, write_table
 
 FEATURE_COLUMNS = ["transaction_id", "customer_id", "split", "fold", "month", "secs_since_prev", "n_prev_same_hour",
@@ -143,6 +144,55 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, kind: str = "forest",
     return read_table(spark, out)
 
 
+def incremental_fraud_model(spark: SparkSession, tables_dir: str, base: str | None = None,
+                            first: dt.date = dt.date(2025, 3, 2), last: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """Score each day's payments with a model that has learned all labels known before that day, each once.
+
+    ``base`` holds the model and the scores of every day.  A run with the ``base`` of an earlier
+    one goes on after its last finished day, from the model stored there.
+    """
+    base = base or run_dir(spark, "incremental-model")
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    ahead = [day for day in days if not exists(spark, f"{base}/scores/txn_date={day}/_SUCCESS")]
+    if ahead:
+        tx = inputs.deduped_with_usd(spark, tables_dir)
+        work = run_dir(spark, "incremental-model-input")
+        (tx.select("transaction_id", txn_date("timestamp").alias("day"), learning.property_buckets().alias("buckets"))
+         .write.partitionBy("day").parquet(f"{work}/payments"))
+        payments = read_table(spark, f"{work}/payments")
+        (learning.lessons(tx, inputs.feedback(spark, tables_dir)).join(payments.drop("day"), "transaction_id")
+         .write.partitionBy("day").parquet(f"{work}/lessons"))
+        lessons = read_table(spark, f"{work}/lessons")
+    for day in ahead:
+        before = day - dt.timedelta(days=1)
+        new = lessons.where(F.col("day") < F.lit(day))
+        if day == first:
+            model = spark.createDataFrame([], learning.MODEL)
+        else:
+            model, new = read_table(spark, f"{base}/model/{before}"), new.where(F.col("day") >= F.lit(before))
+        write_table(learning.learned(model, new), f"{base}/model/{day}")
+        chance = learning.fraud_chance(read_table(spark, f"{base}/model/{day}"))
+        write_table(payments.where(F.col("day") == F.lit(day)).select("transaction_id", chance.alias("score")), f"{base}/scores/txn_date={day}")
+    scores = spark.read.schema("transaction_id string, score double, txn_date date").parquet(f"{base}/scores")
+    return scores.select("transaction_id", "txn_date", "score")
+
+
+def daily_review_queue(spark: SparkSession, tables_dir: str, kind: str = "forest", features_path: str | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Write for each day of the test split the payments to review first, and return these queues.
+
+    The classifier is fitted on the training split.  With ``out``, the queue of a
+    date replaces the one that an earlier run wrote there; queues of other dates stay.
+    """
+    rows = _model_rows(spark, tables_dir, features_path)
+    model = models.fit(rows.where(F.col("split") == "train"), kind)
+    scores = models.score(model, rows.where(F.col("split") == "test")).select("transaction_id", "score")
+    queue = review.review_queue(inputs.deduped_with_usd(spark, tables_dir).join(scores, "transaction_id").checkpoint(eager=True))
+    out = out or run_dir(spark, "review-queue")
+    queue.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(out)
+    return spark.read.schema(queue.schema).parquet(out).select(*queue.columns)
+
+
 def _anomaly_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     usd = inputs.usd_transactions(spark, tables_dir)
     matrix = correlation.numeric_feature_matrix(usd, keep=["transaction_id"])

@@ -812,3 +812,35 @@ b AS (SELECT * FROM c WHERE change_date IS NOT NULL AND fa > 0 AND fa < na
 SELECT dimension, segment, change_date, 100.0 * fd / nd AS pct_before, 100.0 * (fa - fd) / (na - nd) AS pct_after,
        abs(na * fd - fa * nd) / sqrt(CAST(na AS DOUBLE) * fa * (na - fa)) AS statistic,
        abs(na * fd - fa * nd) / sqrt(CAST(na AS DOUBLE) * fa * (na - fa)) > 1.63 AS changed FROM b"""
+
+COMPROMISED_VENDORS = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS}),
+rows AS (SELECT card_number, vendor, timestamp, is_fraud FROM clean WHERE card_number IS NOT NULL),
+visits AS (SELECT card_number, vendor, min(timestamp) AS u FROM rows WHERE vendor IS NOT NULL GROUP BY ALL),
+frauds AS (SELECT card_number, min(timestamp) AS f FROM rows WHERE is_fraud GROUP BY ALL),
+counted AS (SELECT vendor, coalesce(f <= u + INTERVAL 7 DAY, false) AS hit FROM visits LEFT JOIN frauds USING (card_number)
+            WHERE (f IS NULL OR f > u) AND u + INTERVAL 7 DAY <= (SELECT max(timestamp) FROM rows)),
+usual AS (SELECT 100.0 * count(*) FILTER (WHERE hit) / count(*) AS pct FROM counted)
+SELECT vendor, count(*) AS n_cards, count(*) FILTER (WHERE hit) AS n_hit, 100.0 * count(*) FILTER (WHERE hit) / count(*) AS hit_pct,
+       (SELECT pct FROM usual) AS usual_pct, 100.0 * count(*) FILTER (WHERE hit) / count(*) / (SELECT nullif(pct, 0) FROM usual) AS lift
+FROM counted GROUP BY vendor"""
+
+_CONDITIONS = ", ".join(f"'{p}=' || CAST({p} AS VARCHAR)" for p in [
+    "vendor_category", "vendor_type", "card_type", "channel", "city_size", "is_card_present", "is_outside_home_country", "is_high_risk_vendor",
+    "is_weekend", "currency", "country", "over_1000", "night"])
+
+FRAUD_PATTERNS = f"""
+WITH {USD_TRANSACTIONS_CTE},
+p AS (SELECT *, coalesce(amount > 1000, false) AS over_1000, hour(timestamp) >= 22 OR hour(timestamp) < 6 AS night FROM usd WHERE is_fraud IS NOT NULL),
+g AS (SELECT list_filter([{_CONDITIONS}], lambda x: x IS NOT NULL) AS c, count(*) AS n, count(*) FILTER (WHERE is_fraud) AS f FROM p GROUP BY 1),
+one AS (SELECT c, n, f, unnest(c) AS x FROM g),
+two AS (SELECT c, n, f, x, unnest(c) AS y FROM one),
+two_up AS (SELECT * FROM two WHERE y > x),
+three AS (SELECT n, f, x, y, unnest(c) AS z FROM two_up),
+every AS (SELECT [x] AS conditions, n, f FROM one UNION ALL SELECT [x, y], n, f FROM two_up UNION ALL SELECT [x, y, z], n, f FROM three WHERE z > y),
+s AS (SELECT conditions, CAST(sum(n) AS HUGEINT) AS n, CAST(sum(f) AS HUGEINT) AS f FROM every GROUP BY 1),
+a AS (SELECT sum(n) AS n, sum(f) AS f FROM g),
+k AS (SELECT s.* FROM s, a WHERE s.n * 200 >= a.n AND s.f > 0 AND s.f * a.n >= 2 * s.n * a.f)
+SELECT conditions, CAST(k.n AS BIGINT) AS n_total, CAST(k.f AS BIGINT) AS n_fraud, 100.0 * k.f / k.n AS fraud_pct, (k.f / k.n) / (a.f / a.n) AS lift
+FROM k, a WHERE NOT EXISTS (SELECT 1 FROM s WHERE len(s.conditions) < len(k.conditions) AND list_has_all(k.conditions, s.conditions)
+                            AND k.f * 100 * s.n < 110 * s.f * k.n)"""

@@ -81,6 +81,8 @@ CASES = {
     "card_testing_bursts": (J.card_testing_bursts, R.CARD_TESTING_BURSTS),
     "clean_transactions": (J.clean_transactions, R.CLEAN_TRANSACTIONS),
     "customer_country_allowlists": (J.customer_country_allowlists, R.CUSTOMER_COUNTRY_ALLOWLISTS),
+    "compromised_vendors": (J.compromised_vendors, R.COMPROMISED_VENDORS),
+    "fraud_patterns": (A.fraud_patterns, R.FRAUD_PATTERNS),
     "vendor_daily_spikes": (J.vendor_daily_spikes, R.VENDOR_DAILY_SPIKES),
     "amount_anomaly_zscores": (J.amount_anomaly_zscores, R.AMOUNT_ANOMALY_ZSCORES),
     "adaptive_thresholds": (J.adaptive_thresholds, R.ADAPTIVE_THRESHOLDS),

@@ -1,11 +1,14 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context words adjust their score.
 
 Everything here is built from SQL functions.  The patterns use possessive
-repeats and look-behinds so that each runs in linear time on any text.
+repeats and look-behinds so that each runs in linear time on any text, and the time
+for the spans found grows with their number, also if one text holds very many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,47 @@ CONTEXT_CHARS = 40
 # Score of a confirmed span without and with a context word; those under KEEP are dropped.
 SCORES = {"email": (0.8, 1.0), "ip": (0.6, 0.9), "card": (0.8, 1.0), "phone": (0.6, 0.9), "iban": (0.8, 1.0), "id": (0.3, 0.8)}
 KEEP = 0.5
+# Long texts and lists are handled in parts of this size (a power of two): to reach a place
+# in a text, or to add to a list, takes as long as the whole of it is.
+PART_BITS = 8
+PART = 1 << PART_BITS
+SPANS = "array<struct<start:int,end:int,value:string>>"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def states_before(items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each item the number that ``step(number, item)`` has made of 0 by the items before it."""
+    def parts_of(items: Column) -> Column:
+        def part(i: Column) -> Column:
+            places = F.sequence(i * PART, F.least((i + 1) * PART, F.size(items)) - 1)
+            return F.transform(places, lambda place: F.get(items, place))
+
+        return F.transform(F.sequence(F.lit(0), F.shiftright(F.size(items) - 1, PART_BITS)), part)
+
+    def within(part: Column, start: Column) -> Column:
+        every = F.aggregate(part, F.array(start), lambda out, item: F.array_append(out, step(F.element_at(out, -1), item)))
+        return F.slice(every, 1, F.size(part))
+
+    def joined(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda out, part: F.array_append(out, F.aggregate(part, F.element_at(out, -1), step)))
+        return bound(starts, lambda starts: F.flatten(F.transform(parts, lambda part, i: within(part, F.get(starts, i)))))
+
+    return bound(items, lambda items: F.when(F.size(items) > 0, bound(parts_of(items), joined)).otherwise(F.array().cast("array<int>")))
+
+
+def text_parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+
+def excerpt(parts: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end`` (exclusive), from its :func:`text_parts`."""
+    first = F.shiftright(start, PART_BITS)
+    near = F.transform(F.sequence(first, F.greatest(first, F.shiftright(end - 1, PART_BITS))), lambda i: F.get(parts, i))
+    return F.substr(F.array_join(near, ""), start - F.shiftleft(first, PART_BITS) + 1, end - start)
 
 
 def digits(value: Column) -> Column:
@@ -74,16 +118,14 @@ def confirmed(kind: str, value: Column) -> Column:
 
 def located(found: Column, gaps: Column) -> Column:
     """Matches with their offsets, from the matches and the stretches of text before and between them."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
+    steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(
-            state["out"], F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("out"))
+    def span(pair: Column, before: Column) -> Column:
+        start = before + pair["gap"]
+        return F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"))
-    return F.aggregate(pairs, start, step, lambda state: state["out"])
+    return bound(steps, lambda steps: F.zip_with(
+        steps, states_before(steps, lambda at, pair: at + pair["gap"] + F.length(pair["value"])), span))
 
 
 def whole_accounts(heads: Column, runs: Column) -> Column:
@@ -98,12 +140,14 @@ def whole_accounts(heads: Column, runs: Column) -> Column:
         value = F.try_element_at(F.filter(parts, lambda part: confirmed("iban", part)), F.lit(-1))
         return F.struct(head["start"].alias("start"), (head["start"] + F.length(value)).alias("end"), value.alias("value"))
 
-    def add(out: Column, span: Column) -> Column:
-        free = (F.size(out) == 0) | (F.get(out, F.size(out) - 1)["end"] <= span["start"])
-        return F.when(free, F.array_append(out, span)).otherwise(out)
+    def end_of_last(at: Column, span: Column) -> Column:
+        return F.when(at <= span["start"], span["end"]).otherwise(at)
+
+    def apart(found: Column) -> Column:
+        free = F.zip_with(found, states_before(found, end_of_last), lambda span, at: F.when(at <= span["start"], span))
+        return F.filter(free, lambda span: span.isNotNull())
 
-    found = F.filter(F.zip_with(heads, runs, extended), lambda span: span["value"].isNotNull())
-    return F.aggregate(found, F.array().cast("array<struct<start:int,end:int,value:string>>"), add)
+    return bound(F.filter(F.zip_with(heads, runs, extended), lambda span: span["value"].isNotNull()), apart)
 
 
 def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,8 +160,9 @@ def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()])
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    rows = rows.select("doc_id", "text", *[
+    none = F.array().cast(SPANS)
+    any_found = F.greatest(*[F.size(k) for k in PATTERNS]) > 0
+    rows = rows.select("doc_id", "text", F.when(any_found, text_parts(F.col("text"))).alias("parts"), *[
         F.when(F.size(k) > 0, located(F.col(k), F.split("text", p, -1))).otherwise(none).alias(k) for k, p in PATTERNS.items()])
 
     runs = F.regexp_extract_all("text", F.lit(PATTERNS["iban"]), F.lit(1))
@@ -128,8 +173,8 @@ def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
         def score(span: Column) -> Column:
             before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-            around = F.concat_ws("\n", F.substr(F.col("text"), before + 1, span["start"] - before),
-                                 F.substr(F.col("text"), span["end"] + 1, F.lit(CONTEXT_CHARS)))
+            around = F.concat_ws("\n", excerpt(F.col("parts"), before, span["start"]),
+                                 excerpt(F.col("parts"), span["end"], span["end"] + CONTEXT_CHARS))
             return F.struct(span["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                             span["end"].alias("end"), span["value"].alias("value"),
                             F.when(F.lower(around).rlike(rf"\b(?:{CONTEXT[kind]})"), near).otherwise(plain).alias("score"))
@@ -142,20 +187,21 @@ def find_pii(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; spans that overlap become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    def replaced(parts: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            return F.when(span["start"] >= at, F.concat(excerpt(parts, at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-    def step(state: Column, span: Column) -> Column:
-        piece = F.concat(F.substr(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.array_append(state["out"], piece)).otherwise(state["out"]).alias("out"))
+        done = states_before(spans, lambda at, span: F.greatest(at, span["end"]))
+        rest = F.substr(text, F.array_max(F.transform(spans, lambda span: span["end"])) + 1)
+        return F.concat(F.array_join(F.zip_with(spans, done, piece), ""), rest)
 
-    return F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substr(text, s["at"] + 1)))
+    return bound(text_parts(text), replaced)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced and ``n_chars`` counted anew; other columns stay."""
     kept = [c for c in docs.columns if c not in ("text", "n_chars")]
     found = find_pii(docs.select(F.struct(*kept).alias("doc_id"), "text"))
-    whole = found.select("doc_id.*", F.when(F.size("spans") > 0, redacted(F.col("text"), F.col("spans")))
-                         .otherwise(F.col("text")).alias("text"))
+    text = F.when(F.size("spans") > 0, redacted(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    whole = found.select("doc_id", text.alias("text")).select("doc_id.*", "text")
     return whole.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)

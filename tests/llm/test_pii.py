@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from cardlens.llm import pii
 from tests.llm.tables import documents
@@ -58,6 +59,18 @@ def test_very_long_texts(spark):
         assert result[i] == spans, i
 
 
+def test_time_grows_with_the_number_of_spans(spark):
+    def seconds(count):
+        docs = documents(spark, ["a@b.c 10.0.0.1 DE89370400440532013000, " * (count // 3)])
+        start = time.perf_counter()
+        (row,) = pii.redact_documents(docs).collect()
+        assert row["text"] == "[EMAIL] [IP] [IBAN], " * (count // 3)
+        return time.perf_counter() - start
+
+    seconds(3000)
+    assert seconds(120_000) < 3 * seconds(60_000) + 1
+
+
 def test_account_numbers_and_context(spark):
     texts = ["Account GB82 WEST 1234 5698 7654 32 is ours", "GB82WEST12345698765433", "my SSN: 123-45-6789", "part 123-45-6789"]
     rows = {r["doc_id"]: r["spans"] for r in pii.find_pii(documents(spark, texts)).collect()}

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cardlens.operators import models
 from cardlens.plans import inputs
 from cardlens.session import exists, run_dir, stored
-from cardlens.streaming import jobs
+from cardlens.sources.sinks import read_table, write_table
+from cardlens.streaming import habits, jobs
 
 # As a pattern the name may stand for a file or for a folder of files.
 FEED_FILES = "{txn_feed.parquet}"
@@ -52,6 +53,20 @@ def stream_model_scoring(spark: SparkSession, tables_dir: str, base: str | None
     return jobs.read_scores(spark, f"{base}/scores")
 
 
+def stream_habit_checks(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Compare each arriving payment with the customer's labelled transactions and earlier feed payments.
+
+    The labelled transactions are written once in the columns that count, and a restart uses them again.
+    """
+    base = base or run_dir(spark, "habit-checks")
+    if not exists(spark, f"{base}/known/_SUCCESS"):
+        write_table(inputs.deduped_with_usd(spark, tables_dir).select(*habits.KNOWN), f"{base}/known")
+    q = habits.start_habit_checks(jobs.feed_stream(spark, tables_dir, FEED_FILES), read_table(spark, f"{base}/known"),
+                                  lambda: inputs.rates(spark, tables_dir), f"{base}/checks", f"{base}/history", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return habits.read_habit_checks(spark, f"{base}/checks")
+
+
 def stream_velocity(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Hourly counts per customer: windows the stream closed, plus those still open at the end of the feed."""
     base = base or run_dir(spark, "velocity")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.functions.columns import txn_date
-from cardlens.operators import correlation, ensemble, features, isolation, labels, learning, models, review, rules
+from cardlens.functions.columns import ACTIVITY_COLUMNS, txn_date
+from cardlens.operators import correlation, density, ensemble, features, isolation, labels, learning, models, review, rules
 from cardlens.operators.currency import convert_to_usd, with_usd_amount
 from cardlens.operators.dedupe import one_record_per_id
 from cardlens.plans import inputs
@@ -212,6 +213,20 @@ def isolation_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return isolation.isolation_scores(matrix, models.PCA_FEATURES)
 
 
+def local_density_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much sparser each transaction's surroundings are than those of the 20 transactions most like it.
+
+    Amounts and counts enter by their logarithm and the hour as a point on a circle; labels play no part.
+    """
+    usd = convert_to_usd(inputs.deduped_transactions(spark, tables_dir), inputs.rates(spark, tables_dir))
+    rows = isolation.usable_rows(correlation.numeric_feature_matrix(usd, keep=["transaction_id"]), models.PCA_FEATURES, "transaction_id")
+    angle = F.col("hour") * (math.pi / 12)
+    sized = ["amount", *ACTIVITY_COLUMNS]
+    columns = {c: F.signum(c) * F.log1p(F.abs(c)) for c in sized} | {"hour_sin": F.sin(angle), "hour_cos": F.cos(angle)}
+    flags = [c for c in models.PCA_FEATURES if c not in sized and c != "hour"]
+    return density.local_outlier_factors(rows.withColumns(columns), [*columns, *flags])
+
+
 def cluster_anomaly_scores(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Distance of each transaction's standardised numeric features from its nearest k-means centre.
 

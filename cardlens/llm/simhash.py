@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -95,11 +96,12 @@ def close_links(marks: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, simhash, component_id)`` for every row of ``docs``.
+    """``(doc_id, simhash, component_id, root)`` for every row of ``docs``.
 
     Documents are linked if their fingerprints differ in at most ``distance``
     bits; ``component_id`` is the smallest id that links lead to, the document's
-    own included.  Equal fingerprints are handled as one, so exact copies cost
+    own included, and ``root`` the smallest fingerprint, which tells groups apart even
+    if documents share an id.  Equal fingerprints are handled as one, so exact copies cost
     nothing beyond their own row.  Null ids keep their row but never name a component.
     """
     signed = stored(fingerprints(docs, shingle, doc_id, text), "simhash-fingerprints")
@@ -107,15 +109,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
     linked = connected_components(close_links(marks, distance)).withColumnRenamed("node", "mark")
     grouped = marks.join(linked, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = stored(grouped.join(named, "root").select(F.col("mark").alias("simhash"), "component_id"), "simhash-components")
-    return signed.join(names, "simhash").select("doc_id", "simhash", "component_id")
+    names = stored(grouped.join(named, "root").select(F.col("mark").alias("simhash"), "component_id", "root"), "simhash-components")
+    return signed.join(names, "simhash").select("doc_id", "simhash", "component_id", "root")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` (with ``doc_id`` and ``text``) whose id names their group of near-duplicates.
+    """One row of ``docs`` (with ``doc_id`` and ``text``) for each group of near-duplicates, that of the smallest id.
 
-    One row stays for each id.  Rows with a null id can't be told apart and stay.
+    Documents that share an id but no group all stay: where an id has several
+    fingerprints, those of its rows are computed again to tell them apart.  Rows with a
+    null id can't be named and stay.
     """
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id")
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    found = near_duplicates(docs, shingle, distance).where("doc_id is not null")
+    mixed = found.groupBy("doc_id").agg((F.min("simhash") < F.max("simhash")).alias("mixed"))
+    first = found.where("doc_id = component_id").groupBy("root").agg(F.min(F.struct("doc_id", "simhash")).alias("_f")).select("_f.*")
+    kept = stored(first.join(mixed, "doc_id"), "simhash-kept")
+    plain = docs.join(kept.where("not mixed").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    @F.pandas_udf("bigint")
+    def mark(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: fingerprint(t or "", shingle)).astype("int64")
+
+    shared = docs.join(kept.where("mixed").select("doc_id").distinct(), "doc_id", "left_semi").select(F.struct("*").alias("_row"))
+    chosen = kept.where("mixed").select(F.col("doc_id").alias("_id"), F.col("simhash").alias("_mark"))
+    told = (shared.select("_row", F.col("_row.doc_id").alias("_id"), mark("_row.text").alias("_mark"))
+            .join(chosen, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).select("_row.*"))
+    return plain.select(*docs.columns).unionByName(told).unionByName(docs.where("doc_id is null"))

@@ -84,3 +84,10 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r["doc_id"] is None, r["doc_id"]) for r in kept.collect()) == [(False, 3), (False, 4), (False, 8), (True, None)]
     assert simhash.one_of_each_group(docs.limit(0)).count() == 0
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_documents_that_share_an_id_stay_apart(spark):
+    """Made-up ids that repeat: other texts under one id stay, near-duplicates and exact repeats go."""
+    a, b, c = (prose(200, i) for i in (1, 2, 3))
+    docs = documents(spark, [a, b, b, a.upper(), c, None, a], ids=[1, 1, 1, 2, 2, 1, 3])
+    assert sorted((r["doc_id"], r["text"] or "") for r in simhash.one_of_each_group(docs).collect()) == [(1, ""), *sorted([(1, a), (1, b)]), (2, c)]

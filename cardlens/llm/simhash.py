@@ -130,8 +130,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
     def mark(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t or "", shingle)).astype("int64")
 
-    shared = docs.join(kept.where("mixed").select("doc_id").distinct(), "doc_id", "left_semi").select(F.struct("*").alias("_row"))
-    chosen = kept.where("mixed").select(F.col("doc_id").alias("_id"), F.col("simhash").alias("_mark"))
+    # Both are written: Spark then knows that the few ids can be broadcast, and computes marks for their rows alone.
+    chosen = stored(kept.where("mixed").select(F.col("doc_id").alias("_id"), F.col("simhash").alias("_mark")), "simhash-shared-ids")
+    shared = stored(docs.join(chosen.select(F.col("_id").alias("doc_id")), "doc_id", "left_semi").select(F.struct("*").alias("_row")), "simhash-shared-rows")
     told = (shared.select("_row", F.col("_row.doc_id").alias("_id"), mark("_row.text").alias("_mark"))
             .join(chosen, ["_id", "_mark"], "left_semi").dropDuplicates(["_id", "_mark"]).select("_row.*"))
     return plain.select(*docs.columns).unionByName(told).unionByName(docs.where("doc_id is null"))

@@ -117,13 +117,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
                     (F.col("slot") * block_chars + F.col("before") % block_chars).alias("position")))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, **names: str) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, position: str | None = None, **names: str) -> DataFrame:
     """The rows and columns of ``docs``, sorted by their position in the mix.
 
     Rows with a null id come last.  Rows that repeat an id stay, side by side.
+    ``position`` names a column to add with that position, null for rows without an id: a
+    table that is written and read again has no order of its own.
     """
     doc_id = names.get("doc_id", "doc_id")
     places = (mix_sources(docs, weights, **names).where("doc_id is not null")
               .groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position")))
     return (docs.select(F.col(doc_id).alias("_id"), F.struct("*").alias("_row")).join(places, "_id", "left")
-            .orderBy(F.col("_position").asc_nulls_last(), "_id").select("_row.*"))
+            .orderBy(F.col("_position").asc_nulls_last(), "_id")
+            .select("_row.*", *[F.col("_position").cast("bigint").alias(position)] if position else []))

@@ -88,28 +88,31 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[int
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
-                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 doc_id: str = "doc_id", text: str = "text", position: str | None = None) -> DataFrame:
     """Encode every text, close it with ``end_id`` and cut what is longer than ``capacity`` into pieces.
 
     The first piece of a cut document takes the remainder, so all others fill a
     sequence exactly.  A null text counts as empty: its one piece is ``end_id``.
+    With ``position`` each piece keeps that column of its document.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for i, t in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for i, t, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = np.array([*encode(t.as_py() or ""), end_id], "<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
-                    rows.append((i, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    rows.append((i, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), at))
                     start, end = end, end + capacity
-            columns = zip(*rows) if rows else [[]] * 5
+            columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 4))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "position"])
 
-    return docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string")).mapInArrow(cut, PIECES)
+    at = F.col(position) if position else F.lit(None)
+    pieces = docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string"), at.cast("bigint").alias("_at")).mapInArrow(cut, f"{PIECES}, position bigint")
+    return pieces if position else pieces.drop("position")
 
 
 def mixed_pieces(pieces: DataFrame, docs: DataFrame, weights: Mapping[str, float], block: int,
@@ -125,7 +128,7 @@ def mixed_pieces(pieces: DataFrame, docs: DataFrame, weights: Mapping[str, float
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
                    doc_id: str = "doc_id", text: str = "text", weights: Mapping[str, float] | None = None,
-                   source: str = "source") -> DataFrame:
+                   source: str = "source", position: str | None = None) -> DataFrame:
     """Give every piece of every document its sequence and its offset there.
 
     Best-fit decreasing depends on the lengths alone.  The texts are encoded
@@ -137,20 +140,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     follows the target weights of the sources: equal pieces are placed in the
     order of the mix, and a sequence comes when the mix reaches its last piece.
     The more pieces share a length, the closer the sequences keep to the weights.
+    ``position`` names a column with the documents' places in an order that they already
+    have, and the sequences then follow that one; documents without a place come last.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     Documents that are repeated or have a null id are packed like any other;
     an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, doc_id, text), "packing-pieces")
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, doc_id, text, position), "packing-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = spark.createDataFrame(best_fit_decreasing(counts, capacity), PLACES)
     key, stretch = ["doc_id", "piece", "ids_crc32"], None
-    if weights is not None:
+    if position is None and weights is not None:
         pieces = stored(mixed_pieces(pieces, docs, weights, capacity, doc_id, source), "packing-mix")
+    ordered = "position" in pieces.columns
+    if ordered:
         key = ["position", *key]
-        end = (pieces.agg(F.max("position")).first()[0] or 0) + 1
+        last = (pieces.agg(F.max("position")).first()[0] or 0) + 1
+        pieces, end = pieces.fillna(last, "position"), last + 1
         stretch = F.floor(F.col("position") / end * BUCKETS)
     numbered = running_total(pieces.withColumn("key", F.struct(*key)).withColumn("one", F.lit(1)), "length", "key", "one", "number", stretch)
     turn = F.col("number") - F.col("first")
@@ -159,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
             .select(*pieces.columns,
                     (F.col("sequence_id") + F.floor(turn / F.col("per_sequence"))).cast("bigint").alias("sequence_id"),
                     (F.col("place") + turn % F.col("per_sequence") * F.col("length")).cast("bigint").alias("offset")))
-    if weights is None:
+    if not ordered:
         return packed
     packed = stored(packed, "packing-placed")
     reached = (packed.groupBy("sequence_id").agg(F.max("position").alias("position"))

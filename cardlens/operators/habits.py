@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.columns import txn_date
 from cardlens.operators.features import ORDER, hour_chunk
-from cardlens.operators.sequence import last_rows, prefix_sums, previous_row
+from cardlens.operators.sequence import by_size, last_rows, prefix_sums, previous_row
 from cardlens.session import stored
 
 HOURS = 24
@@ -34,7 +34,14 @@ def behaviour_sequence_anomalies(tx: DataFrame, own_weight: float = 10.0, recent
     last ``recent`` steps up to this one.  ``tx`` has one row per transaction.
     """
     rows = tx.select(*ORDER, "customer_id", F.col("vendor_category").alias("category"))
-    steps = (previous_row(rows, ["customer_id"], ORDER, ["category"], hour_chunk(), name="before").where("before is not null")
+
+    def with_before(part: DataFrame, chunk: Column | None) -> DataFrame:
+        return previous_row(part, ["customer_id"], ORDER, ["category"], chunk, name="before")
+
+    def with_recent(part: DataFrame, chunk: Column | None) -> DataFrame:
+        return last_rows(part, ["customer_id"], ORDER, ["surprise"], recent, chunk)
+
+    steps = (by_size(rows, "customer_id", with_before, hour_chunk()).where("before is not null")
              .select(*ORDER, "customer_id", F.col("before.category").alias("prev_category"), "category", txn_date("timestamp").alias("txn_date")))
     steps = stored(steps, "category-steps")
     pair = ["prev_category", "category"]
@@ -50,8 +57,8 @@ def behaviour_sequence_anomalies(tx: DataFrame, own_weight: float = 10.0, recent
                .select(*pair, "txn_date", ((F.col("all_pair") + 1) / (F.col("all_all") + F.col("categories") + 1)).alias("general")))
     chance = (F.col("own_pair") + own_weight * F.col("general")) / (F.col("own_all") + own_weight)
     daily = stored(own.join(general, [*pair, "txn_date"]).select("customer_id", *pair, "txn_date", (F.lit(0.0) - F.log(chance)).alias("surprise")), "step-surprise")
-    scored = steps.join(daily, ["customer_id", *pair, "txn_date"])
-    last = last_rows(scored, ["customer_id"], ORDER, ["surprise"], recent, hour_chunk())
+    scored = stored(steps.join(daily, ["customer_id", *pair, "txn_date"]), "scored-steps")
+    last = by_size(scored, "customer_id", with_recent, hour_chunk())
     total = F.aggregate("recent", F.lit(0.0), lambda a, r: a + r["surprise"])
     return last.select("transaction_id", "customer_id", *pair, "surprise", (total / F.size("recent")).alias("recent_surprise"))
 

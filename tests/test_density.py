@@ -33,6 +33,16 @@ def test_equal_to_all_pairs(spark, cell_rows):
     np.testing.assert_allclose([found[i] for i in range(len(rows))], all_pairs(rows, 10), rtol=1e-6)
 
 
+def test_fast_distances_are_off_by_their_error_at_most():
+    """Made-up points, one of them very far away."""
+    dice = np.random.default_rng(4)
+    asked, given = dice.normal(3, size=(1500, 17)), np.vstack([dice.normal(3, size=(300, 17)), np.full((1, 17), 1e4)])
+    exact = ((asked[:, None] - given) ** 2).sum(axis=2)
+    for part, far, error in density.squares(asked, given):
+        assert far.dtype == np.float32 and (abs(far - exact[part]) <= error[:, None]).all()
+        assert (density.reach_of(far, error, 20) >= np.sort(exact[part], axis=1)[:, 19]).all()
+
+
 def test_few_points_have_no_factor(spark):
     table = spark.createDataFrame([(i, float(i % 20)) for i in range(60)], "id bigint, a double")
     assert {r["lof"] for r in density.local_outlier_factors(table, ["a"], "id").collect()} == {None}

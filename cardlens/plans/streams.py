@@ -46,7 +46,7 @@ def stream_model_scoring(spark: SparkSession, tables_dir: str, base: str | None
     base = base or run_dir(spark, "model-scoring")
     if not exists(spark, f"{base}/model/metadata/_SUCCESS"):
         rows = models.payment_inputs(inputs.deduped_with_usd(spark, tables_dir), keep=["transaction_id", F.col("is_fraud").cast("double").alias("label")])
-        models.fit(stored(rows.where("label is not null"), "payment-inputs")).write().overwrite().save(f"{base}/model")
+        models.fit(stored(rows.where("label is not null"), "payment-inputs", models.PART_ROWS)).write().overwrite().save(f"{base}/model")
     q = jobs.start_model_scoring(jobs.feed_stream(spark, tables_dir, FEED_FILES), PipelineModel.load(f"{base}/model"), lambda: inputs.rates(spark, tables_dir),
                                  f"{base}/scores", f"{base}/scored", f"{base}/_checkpoint")
     q.awaitTermination()

@@ -10,6 +10,7 @@ from cardlens.operators import features
 from cardlens.operators.dedupe import dedupe_records, one_record_per_id
 from cardlens.operators.models import in_small_parts
 from cardlens.operators.sequence import by_size
+from cardlens.session import stored
 from tests import rows as R
 
 
@@ -56,3 +57,11 @@ def test_history_needs_one_shuffle(payments):
 def test_models_are_fitted_on_small_partitions(spark):
     with in_small_parts(spark.range(10_000).coalesce(1), 10_000, most=500) as rows:
         assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
+def test_rows_in_small_files_are_fitted_where_they_are(spark):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with in_small_parts(stored(spark.range(10_000).coalesce(1), "small-files", 500), 10_000, most=500) as rows:
+        assert "InMemoryTableScan" not in plan(rows) and rows.count() == 10_000
+        assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.operators import features
+from cardlens.operators import features, models
 from cardlens.operators.dedupe import dedupe_records, one_record_per_id
 from cardlens.operators.models import in_small_parts
 from cardlens.operators.sequence import by_size
+from cardlens.plans import models as M
 from cardlens.session import stored
 from tests import rows as R
 
@@ -65,3 +66,26 @@ def test_rows_in_small_files_are_fitted_where_they_are(spark):
         assert "InMemoryTableScan" not in plan(rows) and rows.count() == 10_000
         assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 1000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+class Fitting(Exception):
+    """Ends a query at its first fit."""
+
+
+def fitted_rows(monkeypatch, query, *args):
+    """The training rows that ``query`` fits its first model on."""
+    seen = []
+
+    def fit(train, kind="forest"):
+        seen.append(train)
+        raise Fitting
+
+    monkeypatch.setattr(models, "fit", fit)
+    with pytest.raises(Fitting):
+        query(*args)
+    return seen[0]
+
+
+def test_labels_join_before_the_rows_are_written(spark, sf001, monkeypatch):
+    train = fitted_rows(monkeypatch, M.rolling_retrain, spark, sf001)
+    assert "Join" not in plan(train) and train.where("label is not null").count() > 0

@@ -89,3 +89,8 @@ def fitted_rows(monkeypatch, query, *args):
 def test_labels_join_before_the_rows_are_written(spark, sf001, monkeypatch):
     train = fitted_rows(monkeypatch, M.rolling_retrain, spark, sf001)
     assert "Join" not in plan(train) and train.where("label is not null").count() > 0
+
+
+def test_folds_share_the_written_rows(spark, sf001, monkeypatch):
+    train = fitted_rows(monkeypatch, M.classifier_cross_validation, spark, sf001)
+    assert "model-inputs" in "".join(train.inputFiles()) and "Exchange hashpartitioning" not in plan(train)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.operators import features, models
+from cardlens.operators import features, models, rules
 from cardlens.operators.dedupe import dedupe_records, one_record_per_id
 from cardlens.operators.models import in_small_parts
 from cardlens.operators.sequence import by_size
@@ -94,3 +94,14 @@ def test_labels_join_before_the_rows_are_written(spark, sf001, monkeypatch):
 def test_folds_share_the_written_rows(spark, sf001, monkeypatch):
     train = fitted_rows(monkeypatch, M.classifier_cross_validation, spark, sf001)
     assert "model-inputs" in "".join(train.inputFiles()) and "Exchange hashpartitioning" not in plan(train)
+
+
+def test_rules_come_from_the_model_inputs(spark):
+    """Made-up payments with and without gaps get the same flags as from the transactions."""
+    tx = R.transactions(spark, [
+        dict(amount=2000.0, currency="MXN", channel="pos", is_outside_home_country=True, timestamp=dt.datetime(2025, 3, 1, 23)),
+        dict(amount=None, currency=None, channel=None, is_outside_home_country=None, is_card_present=None), dict(is_card_present=True)])
+    features_ = {c: F.lit(0) for c in [*models.FEATURE_NUMERIC, "first_device_use", "currency_risk", "split", "fold"] if c != "amount_usd"}
+    rows = tx.withColumn("amount_usd", F.col("amount")).withColumns(features_)
+    flags = [sorted(map(str, rules.rule_flags(r).drop("amount_usd").collect())) for r in (rows, models.with_flags(models.model_inputs(rows)))]
+    assert flags[0] == flags[1]

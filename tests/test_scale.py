@@ -1,6 +1,8 @@
 """Work on large tables: rows are shuffled rarely, and no block holds too many of them."""
 
 import datetime as dt
+import os
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from cardlens.operators.dedupe import dedupe_records, one_record_per_id
 from cardlens.operators.models import in_small_parts
 from cardlens.operators.sequence import by_size
 from cardlens.plans import models as M
-from cardlens.session import stored
+from cardlens.session import stored, stored_result
 from tests import rows as R
 
 
@@ -86,6 +88,36 @@ def fitted_rows(monkeypatch, query, *args):
     return seen[0]
 
 
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_written_rows_leave_no_shuffle_on_disk(spark):
+    """Neither does the ROC AUC. Files are removed in the background, so this waits a little."""
+    scored = spark.range(2000).select((F.col("id") / 2000).alias("score"), (F.col("id") % 2).cast("double").alias("label")).localCheckpoint()
+    for step in (lambda: stored(scored.groupBy("score").count(), "counted"), lambda: models.roc_auc(scored)):
+        before, result = shuffle_files(spark), step()
+        for _ in range(20):
+            if not (left := shuffle_files(spark) - before):
+                break
+            time.sleep(0.5)
+        assert result is not None and not left
+
+
+def test_only_the_result_stays_stored(spark):
+    steps = []
+
+    def build():
+        steps.append(stored(spark.range(10), "first-step"))
+        return steps[0].where("id > 4")
+
+    folder = os.path.dirname(stored_result(build, "last-step").inputFiles()[0].removeprefix("file:"))
+    assert os.path.isdir(folder) and spark.read.parquet(folder).count() == 5
+    first = os.path.join(os.path.dirname(os.path.dirname(folder)), "first-step")
+    assert os.listdir(first) == []
+
+
 def test_labels_join_before_the_rows_are_written(spark, sf001, monkeypatch):
     train = fitted_rows(monkeypatch, M.rolling_retrain, spark, sf001)
     assert "Join" not in plan(train) and train.where("label is not null").count() > 0

@@ -1,11 +1,14 @@
 """Models: held-out quality floors, per-period refits without later labels, PCA against numpy."""
 
+import os
+
 import numpy as np
 import pyspark.sql.functions as F
 
 from cardlens.operators import correlation, ensemble, labels, models, profile
 from cardlens.plans import inputs
 from cardlens.plans import models as M
+from cardlens.session import shared_dir
 
 
 def _auc_against(scored, truth):
@@ -90,7 +93,13 @@ def test_cluster_distance_is_nearest_centre(spark, sf001):
 
 
 def test_ensemble_scores_cover_test_split(spark, sf001):
+    def steps():
+        folders = [shared_dir(spark, name).removeprefix("file:") for name in ("card-features", "cluster-rows")]
+        return [sorted(os.listdir(f)) if os.path.isdir(f) else [] for f in folders]
+
+    before = steps()
     out = M.ensemble_scores(spark, sf001).checkpoint(eager=True)
+    assert steps() == before  # what led to the scores is gone from the disk
     n_test = M.build_feature_table(spark, sf001).where(F.col("split") == "test").count()
     assert out.count() == n_test
     assert out.select("transaction_id").distinct().count() == n_test
